@@ -122,12 +122,12 @@ def portfolio_total(local_view: DataFrame, intl_view: DataFrame) -> DataFrame:
 def portfolio_current(total: DataFrame) -> DataFrame:
     """Rows on the greatest non-NULL snapshot date across all rows.
 
-    The latest date is a one-row aggregate, joined back by equality, so rows
-    with a NULL date never match and an input without dates gives no rows.
+    The latest date is a scalar subquery evaluated once; rows with a NULL date
+    never equal it, and an input without dates gives no rows.
     """
     dated = with_snapshot_date(total, "_fecha")
-    latest = dated.agg(F.max("_fecha").alias("_fecha"))
-    return dated.join(F.broadcast(latest), "_fecha", "inner").select(*PORTFOLIO_COLUMNS)
+    latest = dated.agg(F.max("_fecha")).scalar()
+    return dated.where(c("_fecha") == latest).select(*PORTFOLIO_COLUMNS)
 
 
 def client_summary(current: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patrimonia.operators import cleaning as cl
 from patrimonia.operators import portfolio as pf
 from patrimonia.operators import repair as rp
+from patrimonia.operators import reports as rpt
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
 from patrimonia.sources.tables import RawTables, read_table
@@ -185,3 +186,61 @@ def composition_pct(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return pf.client_metrics(_current(spark, folder))
+
+
+# Client reports over the whole date range.
+def _range_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.positions_in_range(_total(spark, folder))
+
+
+def client_list(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.client_list(_total(spark, folder))
+
+
+def snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.snapshot_dates(_total(spark, folder))
+
+
+def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.date_bounds(_total(spark, folder))
+
+
+def positions_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    return _range_rows(spark, folder)
+
+
+def range_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.range_kpis(_range_rows(spark, folder))
+
+
+def range_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.range_metrics(_range_rows(spark, folder))
+
+
+def client_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.client_range_report(_range_rows(spark, folder))
+
+
+def range_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.range_class_mix(_range_rows(spark, folder))
+
+
+def range_intl_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.range_intl_assets(_range_rows(spark, folder))
+
+
+def _top_local(spark: SparkSession, folder: str) -> DataFrame:
+    local_view = _views(spark, folder)[0]
+    return rpt.top_local_assets(rpt.positions_in_range(local_view.select(*pf.PORTFOLIO_COLUMNS)))
+
+
+def top_local_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return _top_local(spark, folder)
+
+
+def report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.report_labels(rpt.client_range_report(_range_rows(spark, folder)))
+
+
+def top_assets_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.top_assets_labels(_top_local(spark, folder))
