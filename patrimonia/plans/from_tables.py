@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patrimonia.operators import approx as apx
 from patrimonia.operators import cleaning as cl
 from patrimonia.operators import portfolio as pf
+from patrimonia.operators import profiling as prof
 from patrimonia.operators import repair as rp
 from patrimonia.operators import reports as rpt
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
-from patrimonia.sources.tables import RawTables, read_table
+from patrimonia.sources.tables import INPUT_TABLES, RawTables, read_table
 from patrimonia.sources.warehouse import publish
 
 
@@ -244,3 +246,53 @@ def report_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_assets_labels(spark: SparkSession, folder: str) -> DataFrame:
     return rpt.top_assets_labels(_top_local(spark, folder))
+
+
+# Data profiles.
+def _inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in INPUT_TABLES}
+
+
+def _feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"historico_macroactivos": _local(spark, folder), "historico_internacional": _intl(spark, folder)}
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.table_counts(_inputs(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.column_profile(_inputs(spark, folder))
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.null_counts(_feeds(spark, folder))
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.value_counts(_feeds(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.preview_rows(_local(spark, folder))
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.sample_rows(_local(spark, folder))
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.raw_quality_report(_feeds(spark, folder))
+
+
+# Approximate summaries.
+def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_distinct_clients(_total(spark, folder))
+
+
+def approx_aum_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_aum_quantiles(client_metrics(spark, folder))
+
+
+def approx_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_value_counts(_feeds(spark, folder))
