@@ -42,26 +42,35 @@ def _contributions(table: str, agg: DataFrame, terms: list[tuple[str, str, int]]
     )
 
 
-def cleaning_report(raw_local: DataFrame, raw_intl: DataFrame) -> DataFrame:
+def cleaning_report(
+    raw_local: DataFrame,
+    raw_intl: DataFrame,
+    final_local: DataFrame | None = None,
+    final_intl: DataFrame | None = None,
+) -> DataFrame:
     """Rows removed or left untyped by each cleaning step, per feed.
 
     Each count comes from one global aggregate; a removal count is a signed
     sum of two of them (rows in minus rows out), so the report is a union of
     signed contributions summed per measure. Imputation and typing keep every
-    row, so the final counts are those of the typed tables.
+    row, so the final counts are those of the typed tables; pass the final
+    tables when they are already written, to count them instead of cleaning
+    again.
     """
+    final_local = final_local if final_local is not None else clean_local(raw_local)
+    final_intl = final_intl if final_intl is not None else clean_intl(raw_intl)
     local_raw = raw_local.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(c("id_sistema_cliente").eqNullSafe(MISSING)).alias("no_client"),
     )
-    local_final = clean_local(raw_local).agg(
+    local_final = final_local.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(c("id_sistema_cliente").isNull()).alias("id_null"),
         F.count_if(c("aba").isNull()).alias("aba_null"),
     )
     intl_raw = raw_intl.agg(F.count(F.lit(1)).alias("rows"))
     intl_good = drop_bad_coupon(raw_intl).agg(F.count(F.lit(1)).alias("rows"))
-    intl_final = clean_intl(raw_intl).agg(
+    intl_final = final_intl.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(c("id_sistema_cliente").isNull()).alias("id_null"),
         F.count_if(c("cantidad").isNull()).alias("qty_null"),

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patrimonia.operators import approx as apx
 from patrimonia.operators import cleaning as cl
+from patrimonia.operators import constraints as cons
 from patrimonia.operators import portfolio as pf
 from patrimonia.operators import profiling as prof
 from patrimonia.operators import repair as rp
 from patrimonia.operators import reports as rpt
+from patrimonia.plans import etl
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
+from patrimonia.sources import csv_lines as cv
+from patrimonia.sources import deliveries as dl
+from patrimonia.sources import warehouse as wh
 from patrimonia.sources.tables import INPUT_TABLES, RawTables, read_table
 from patrimonia.sources.warehouse import publish
 
@@ -296,3 +301,60 @@ def approx_aum_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return apx.approx_value_counts(_feeds(spark, folder))
+
+
+# Delivered CSV files and the warehouse jobs.
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "entregas_csv")
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return cv.csv_ingest(_lines(spark, folder))
+
+
+def header_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return cv.header_fields(_lines(spark, folder))
+
+
+def csv_tolerant_read(spark: SparkSession, folder: str) -> DataFrame:
+    return cv.csv_tolerant_read(_lines(spark, folder))
+
+
+def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return cv.bad_lines(_lines(spark, folder))
+
+
+def catalog_read(spark: SparkSession, folder: str) -> DataFrame:
+    return cv.catalog_read(_lines(spark, folder))
+
+
+def catalog_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    tables = {"cat_perfil_riesgo": raw.risks, "catalogo_activos": raw.assets, "catalogo_banca": raw.banks}
+    return cons.catalog_constraints(tables, cv.catalog_read(_lines(spark, folder)))
+
+
+def layer_materialize(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.layer_materialize(_local(spark, folder), "raw", "historico_macroactivos")
+
+
+def load_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.load_csv_deliveries(_lines(spark, folder))
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.run_etl(spark, _raw(spark, folder))
+
+
+def run_etl_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.run_etl_from_csv(_lines(spark, folder))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the final tables from the folder's feeds, then publish the views."""
+    etl.run_etl(spark, _raw(spark, folder)).collect()
+    return etl.register_views(spark)
+
+
+def portfolio_history_store(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.portfolio_history_store(_total(spark, folder))

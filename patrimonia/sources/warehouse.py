@@ -68,6 +68,13 @@ def layer_materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     return publish(df, layer, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked of the Hadoop file system of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def checkpoint_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint directory.
 
