@@ -240,6 +240,7 @@ PORTFOLIO_LOCAL_SQL = portfolio_chain_sql() + "\nSELECT * FROM v_local"
 PORTFOLIO_INTL_SQL = portfolio_chain_sql() + "\nSELECT * FROM v_intl"
 PORTFOLIO_TOTAL_SQL = portfolio_chain_sql() + "\nSELECT * FROM v_total"
 PORTFOLIO_CURRENT_SQL = portfolio_chain_sql() + "\nSELECT * FROM v_current"
+PORTFOLIO_HISTORY_SQL = portfolio_chain_sql() + "\nSELECT * FROM v_dated"
 CLIENT_SUMMARY_SQL = portfolio_chain_sql() + """
 SELECT id_sistema_cliente, moneda, count(DISTINCT nombre_activo) AS num_activos,
     CAST(sum(valor) AS DECIMAL(38,4)) AS total_portafolio FROM v_current GROUP BY id_sistema_cliente, moneda"""
@@ -256,8 +257,8 @@ SELECT id_sistema_cliente, moneda, macroactivo, nombre_activo, valor,
     CASE WHEN total <> 0 AND valor IS NOT NULL THEN CAST(CAST(sign(valor) * sign(total) * ((p * 20000 + w) // (2 * w))
         AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) END AS pct_portafolio
 FROM scaled"""
-CLIENT_METRICS_SQL = portfolio_chain_sql() + """,
-m AS (SELECT id_sistema_cliente,
+# Two CTEs, m and metrics, appended to the portfolio chain.
+CLIENT_METRICS_CTES = """m AS (SELECT id_sistema_cliente,
     CAST(coalesce(sum(CASE WHEN moneda = 'COP' THEN valor END), 0) AS DECIMAL(38,4)) AS aum_cop,
     CAST(coalesce(sum(CASE WHEN moneda = 'USD' THEN valor END), 0) AS DECIMAL(38,4)) AS aum_usd,
     CAST(sum(valor) AS DECIMAL(38,4)) AS aum_total,
@@ -265,8 +266,9 @@ m AS (SELECT id_sistema_cliente,
     count(DISTINCT moneda) AS num_monedas, max(valor) AS mayor,
     mode() WITHIN GROUP (ORDER BY perfil_riesgo) AS perfil_riesgo,
     mode() WITHIN GROUP (ORDER BY banca) AS banca
-    FROM v_current GROUP BY id_sistema_cliente)
-SELECT id_sistema_cliente, aum_cop, aum_usd, aum_total, num_activos, num_macroactivos, num_monedas,
+    FROM v_current GROUP BY id_sistema_cliente),
+metrics AS (SELECT id_sistema_cliente, aum_cop, aum_usd, aum_total, num_activos, num_macroactivos, num_monedas,
     CASE WHEN aum_total <> 0 THEN CAST(mayor AS DOUBLE) / CAST(aum_total AS DOUBLE) * 100 END AS pct_mayor_posicion,
     CASE WHEN aum_total <> 0 THEN CAST(aum_usd AS DOUBLE) / CAST(aum_total AS DOUBLE) * 100 END AS pct_exposicion_usd,
-    perfil_riesgo, banca FROM m"""
+    perfil_riesgo, banca FROM m)"""
+CLIENT_METRICS_SQL = portfolio_chain_sql() + ",\n" + CLIENT_METRICS_CTES + "\nSELECT * FROM metrics"

@@ -16,8 +16,10 @@ from patrimonia.operators import constraints as cons
 from patrimonia.operators import portfolio as pf
 from patrimonia.operators import profiling as prof
 from patrimonia.operators import repair as rp
+from patrimonia.operators import segmentation as sg
 from patrimonia.operators import reports as rpt
 from patrimonia.plans import etl
+from patrimonia.plans import segmentation as seg
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
 from patrimonia.sources import csv_lines as cv
@@ -358,3 +360,52 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_history_store(spark: SparkSession, folder: str) -> DataFrame:
     return etl.portfolio_history_store(_total(spark, folder))
+
+
+# Segmentation.
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.segment_features(client_metrics(spark, folder))
+
+
+def _points(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.standardize(_features(spark, folder), keep=["aum_total"])
+
+
+def _stored_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "cliente_segmento")
+
+
+def segment_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _features(spark, folder)
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.standardize(_features(spark, folder))
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.kmeans_segments(_points(spark, folder))
+
+
+def cluster_inertia(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.cluster_inertia(standardize(spark, folder), _stored_segments(spark, folder))
+
+
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.cluster_silhouette(standardize(spark, folder), _stored_segments(spark, folder))
+
+
+def cluster_silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.cluster_silhouette_sampled(standardize(spark, folder), _stored_segments(spark, folder))
+
+
+def k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.k_sweep(_points(spark, folder))
+
+
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.segment_profile(_features(spark, folder), _stored_segments(spark, folder))
+
+
+def run_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    return seg.run_segmentation(client_metrics(spark, folder), _stored_segments(spark, folder))

@@ -75,6 +75,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, set under the warehouse if unset."""
+    return checkpoint_folder(spark)
+
+
 def checkpoint_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint directory.
 

@@ -28,6 +28,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
+        if abs(v) < 1e-9:
+            return ("n", "0")
         return ("n", f"{v:.{digits}g}")
     if isinstance(v, int):
         return ("n", str(v))
