@@ -26,6 +26,9 @@ from patrimonia.sources import csv_lines as cv
 from patrimonia.sources import deliveries as dl
 from patrimonia.sources import warehouse as wh
 from patrimonia.sources.tables import INPUT_TABLES, RawTables, read_table
+from patrimonia.schemas import INTL_RAW, LOCAL_RAW
+from patrimonia.streaming import feeds as sf
+from patrimonia.streaming import jobs as sj
 from patrimonia.sources.warehouse import publish
 
 
@@ -409,3 +412,41 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return seg.run_segmentation(client_metrics(spark, folder), _stored_segments(spark, folder))
+
+
+# Streaming jobs over the folder's feeds, run until caught up.
+def _local_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return sf.read_feed_stream(spark, folder, LOCAL_RAW, "historico_macroactivos.parquet")
+
+
+def _intl_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return sf.read_feed_stream(spark, folder, INTL_RAW, "historico_internacional.parquet")
+
+
+def stream_local_repair(spark: SparkSession, folder: str) -> DataFrame:
+    location = sf.stream_location(spark, "local_repair", folder)
+    sf.finish(sj.start_local_repair(_local_stream(spark, folder), location))
+    return spark.read.parquet(f"{location}/sink")
+
+
+def stream_clean_intl(spark: SparkSession, folder: str) -> DataFrame:
+    location = sf.stream_location(spark, "clean_intl", folder)
+    sf.finish(sj.start_clean_intl(_intl_stream(spark, folder), location))
+    return spark.read.parquet(f"{location}/sink")
+
+
+def stream_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:
+    location = sf.stream_location(spark, "snapshot_totals", folder)
+    sf.finish(sj.start_snapshot_totals(_local_stream(spark, folder), location))
+    return sj.snapshot_totals_from_changes(spark, location)
+
+
+def stream_client_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    location = sf.stream_location(spark, "client_metrics", folder)
+    queries = sj.start_client_metrics(
+        _local_stream(spark, folder), _intl_stream(spark, folder), raw.risks, raw.assets, raw.banks, location
+    )
+    for q in queries:
+        sf.finish(q)
+    return sj.client_metrics_from_landing(spark, location, raw.risks, raw.assets, raw.banks)
