@@ -4,7 +4,7 @@ Imputation fills a missing cell from the client's other rows. The group modes
 are computed once from the deduplicated rows (all four fills read columns that
 no earlier fill changes), and only the rows that need a fill take part in the
 join with them; every other row passes through without a shuffle. A hot client
-is collapsed by map-side counting before the mode shuffle.
+is collapsed by map-side combining before the mode shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrimonia.functions.dates import MATURITY_PATTERN, maturity_date
-from patrimonia.functions.groups import group_mode
 from patrimonia.functions.numbers import NUMBER_PATTERN, parse_decimal
 from patrimonia.operators.repair import DEFAULT_RISK_CODE, REPAIRED_LOCAL_ROWS_SQL
 from patrimonia.schemas import AMOUNT, CLIENT_ID, COUPON, INTL_COLUMNS, LOCAL_COLUMNS, MISSING, QUANTITY, REPAIRED_COLUMNS
@@ -49,29 +48,24 @@ def dedup_local(df: DataFrame) -> DataFrame:
 
 def class_modes(df: DataFrame) -> DataFrame:
     """Modal usable class per (client, asset code)."""
-    keyed = df.where(c(ID).isNotNull() & c(CODE).isNotNull() & _usable(c(CLASS)))
-    return group_mode(keyed, [ID, CODE], CLASS, "_class_mode")
+    keyed = df.where(c(ID).isNotNull() & c(CODE).isNotNull())
+    return keyed.groupBy(ID, CODE).agg(
+        F.mode(F.when(_usable(c(CLASS)), c(CLASS)), True).alias("_class_mode")
+    )
 
 
 def client_modes(df: DataFrame) -> DataFrame:
     """Per client: modal usable risk code, modal usable bank code and modal
     asset code (sentinel and empty codes vote too), in one aggregation.
 
-    Values of the three columns are stacked as (attribute, value) pairs, so a
-    single count per (client, attribute, value) serves all three modes.
+    ``mode`` keeps a value-to-count map per group and merges partial maps
+    across tasks, so a hot client is combined on the map side and the shuffle
+    carries one small map per client and task. Ties go to the lowest value.
     """
-    pairs = F.array(
-        F.when(_usable(c(RISK)), F.struct(F.lit("risk").alias("a"), c(RISK).alias("v"))),
-        F.when(_usable(c(BANK)), F.struct(F.lit("bank").alias("a"), c(BANK).alias("v"))),
-        F.when(c(CODE).isNotNull(), F.struct(F.lit("code").alias("a"), c(CODE).alias("v"))),
-    )
-    stacked = df.where(c(ID).isNotNull()).select(c(ID), F.explode(pairs).alias("p")).where(c("p").isNotNull())
-    stacked = stacked.select(ID, c("p.a").alias("a"), c("p.v").alias("v"))
-    modes = group_mode(stacked, [ID, "a"], "v", "m")
-    return modes.groupBy(ID).agg(
-        F.max(F.when(c("a") == "risk", c("m"))).alias("_risk_mode"),
-        F.max(F.when(c("a") == "bank", c("m"))).alias("_bank_mode"),
-        F.max(F.when(c("a") == "code", c("m"))).alias("_code_mode"),
+    return df.where(c(ID).isNotNull()).groupBy(ID).agg(
+        F.mode(F.when(_usable(c(RISK)), c(RISK)), True).alias("_risk_mode"),
+        F.mode(F.when(_usable(c(BANK)), c(BANK)), True).alias("_bank_mode"),
+        F.mode(c(CODE), True).alias("_code_mode"),
     )
 
 

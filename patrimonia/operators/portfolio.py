@@ -1,7 +1,7 @@
 """Portfolio views over the final local and foreign tables.
 
 Local rows are labelled from the three catalogs (fixed-size dimensions that
-are broadcast after a row-count check), foreign rows are put in the same
+the planner broadcasts by size), foreign rows are put in the same
 shape, and the union is the combined portfolio. The latest-date views keep
 the rows on the single greatest snapshot date found across both currencies.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrimonia.functions.dates import snapshot_date
-from patrimonia.functions.groups import broadcast_if_small
 from patrimonia.functions.numbers import rounded_share, share
 from patrimonia.operators.cleaning import CLEAN_INTL_SQL, TYPED_LOCAL_SELECT_SQL, local_chain_sql
 from patrimonia.schemas import SUM_AMOUNT
@@ -68,12 +67,15 @@ def snapshot_date_table(*feeds: DataFrame) -> DataFrame:
 
 
 def portfolio_local(local: DataFrame, assets: DataFrame, risks: DataFrame, banks: DataFrame) -> DataFrame:
-    """Local rows labelled from the catalogs; unknown asset codes drop out."""
-    asset_names = broadcast_if_small(assets.select("cod_activo", c("activo").alias("nombre_activo")))
-    risk_labels = broadcast_if_small(
-        risks.select(c("cod_perfil_riesgo").alias("cod_perfil"), c("perfil_riesgo"))
-    )
-    bank_labels = broadcast_if_small(banks.select("cod_banca", "banca"))
+    """Local rows labelled from the catalogs; unknown asset codes drop out.
+
+    The catalogs are code lists of fixed size; the planner broadcasts them
+    from their measured size (under ``spark.sql.autoBroadcastJoinThreshold``),
+    so the position rows are never shuffled for these joins.
+    """
+    asset_names = assets.select("cod_activo", c("activo").alias("nombre_activo"))
+    risk_labels = risks.select(c("cod_perfil_riesgo").alias("cod_perfil"), c("perfil_riesgo"))
+    bank_labels = banks.select("cod_banca", "banca")
     rows = (
         local.join(asset_names, "cod_activo", "inner")
         .join(risk_labels, "cod_perfil", "left")
