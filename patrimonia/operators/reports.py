@@ -63,18 +63,21 @@ def positions_in_range(
 ) -> DataFrame:
     """Rows whose snapshot date lies in [start, end] and whose client is listed.
 
-    A missing bound defaults to the first or last snapshot date, computed once
-    as a scalar subquery. When ``total`` is stored partitioned by ``fecha``,
-    literal bounds prune the partitions that are read. ``clients`` is a list
-    of ids or a DataFrame with an ``id_sistema_cliente`` column (joined as a
-    semi-join).
+    A missing bound defaults to the first or last snapshot date. Every dated
+    row lies between those two by definition, so a default bound needs no
+    comparison at all: only the other bound, or none, is applied, and no pass
+    over the data is spent on finding the bounds. When ``total`` is stored
+    partitioned by ``fecha``, literal bounds prune the partitions that are
+    read. ``clients`` is a list of ids or a DataFrame with an
+    ``id_sistema_cliente`` column (joined as a semi-join).
     """
     dated = total if "fecha" in total.columns else with_snapshot_date(total)
     cols = [*PORTFOLIO_COLUMNS, "fecha"]
     rows = dated.where(c("fecha").isNotNull())
-    first = _as_date(start) if start is not None else dated.agg(F.min("fecha")).scalar()
-    last = _as_date(end) if end is not None else dated.agg(F.max("fecha")).scalar()
-    rows = rows.where((c("fecha") >= first) & (c("fecha") <= last))
+    if start is not None:
+        rows = rows.where(c("fecha") >= _as_date(start))
+    if end is not None:
+        rows = rows.where(c("fecha") <= _as_date(end))
     if clients is not None:
         if isinstance(clients, DataFrame):
             rows = rows.join(clients.select("id_sistema_cliente").distinct(), "id_sistema_cliente", "left_semi")

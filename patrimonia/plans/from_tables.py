@@ -165,7 +165,10 @@ def _total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return pf.portfolio_current(_total(spark, folder))
+    """Latest-date rows. The combined portfolio is materialised first, so the
+    latest-date subquery and the main query both scan it instead of running
+    the cleaning twice."""
+    return pf.portfolio_current(wh.materialize(_total(spark, folder), "portafolio_total"))
 
 
 def portfolio_local(spark: SparkSession, folder: str) -> DataFrame:

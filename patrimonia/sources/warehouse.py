@@ -75,6 +75,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def materialize(df: DataFrame, name: str = "tabla") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint directory and return
+    the written rows, cutting the lineage.
+
+    Unlike an uncached eager ``checkpoint()``, which computes the plan once
+    for its count and again to write, the rows are computed a single time. A
+    lost executor recovers from the shared files, not from the lineage.
+    """
+    spark = df.sparkSession
+    path = checkpoint_folder(spark, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set under the warehouse if unset."""
     return checkpoint_folder(spark)
