@@ -1,4 +1,4 @@
-"""Group modes, size-checked broadcasts and ordinals within groups."""
+"""Size-checked broadcasts and ordinals within large groups."""
 
 from __future__ import annotations
 
@@ -19,19 +19,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def group_mode(df: DataFrame, keys: list[str], value: str, alias: str = "modo") -> DataFrame:
-    """Most frequent ``value`` per group of ``keys``, ties to the lowest value.
-
-    Counting happens per (keys, value) first, so the map side collapses a hot
-    group to one row per distinct value before any shuffle; the second step
-    picks the winner from that small table. NULL values are ignored: filter
-    ``df`` beforehand to exclude any other value.
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v")))
-    return counts.groupBy(*keys).agg(best.getField("v").alias(alias))
-
-
 def ordinal_within(
     df: DataFrame,
     group_cols: list[str],

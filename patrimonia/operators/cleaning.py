@@ -2,9 +2,9 @@
 
 Imputation fills a missing cell from the client's other rows. The group modes
 are computed once from the deduplicated rows (all four fills read columns that
-no earlier fill changes), and only the rows that need a fill take part in the
-join with them; every other row passes through without a shuffle. A hot client
-is collapsed by map-side combining before the mode shuffle.
+no earlier fill changes) with Spark's ``mode`` aggregate, which combines value
+counts on the map side, so a hot client reaches the shuffle as one small map
+per task. The modes are joined back on the client id.
 """
 
 from __future__ import annotations
@@ -46,46 +46,37 @@ def dedup_local(df: DataFrame) -> DataFrame:
     return df.select(*REPAIRED_ROW_COLUMNS).distinct()
 
 
-def class_modes(df: DataFrame) -> DataFrame:
-    """Modal usable class per (client, asset code)."""
-    keyed = df.where(c(ID).isNotNull() & c(CODE).isNotNull())
-    return keyed.groupBy(ID, CODE).agg(
-        F.mode(F.when(_usable(c(CLASS)), c(CLASS)), True).alias("_class_mode")
-    )
+# Join key of the per-client modes: the client id wrapped in a struct. The
+# struct is never NULL, so the planner infers no NOT NULL filter for the join
+# and pushes none below the deduplication; all readers of the deduplicated
+# rows then share one plan and one exchange. Rows with a NULL id meet their
+# own group's modes but are never filled (see the guards in ``impute``).
+CLIENT_KEY = "_client"
 
 
-def client_modes(df: DataFrame) -> DataFrame:
-    """Per client: modal usable risk code, modal usable bank code and modal
-    asset code (sentinel and empty codes vote too), in one aggregation.
+def client_class_modes(keyed: DataFrame) -> DataFrame:
+    """Per client, a map from asset code to that code's modal usable class.
 
-    ``mode`` keeps a value-to-count map per group and merges partial maps
-    across tasks, so a hot client is combined on the map side and the shuffle
-    carries one small map per client and task. Ties go to the lowest value.
+    A client holds a bounded set of codes, so the map stays small even for
+    the largest client; it lets one join on the client serve every fill.
     """
-    return df.where(c(ID).isNotNull()).groupBy(ID).agg(
+    pairs = keyed.groupBy(CLIENT_KEY, CODE).agg(
+        F.mode(F.when(_usable(c(CLASS)), c(CLASS)), True).alias("_class_mode")
+    )
+    entry = F.when(c(CODE).isNotNull(), F.struct(c(CODE), c("_class_mode")))
+    return pairs.groupBy(CLIENT_KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("_class_modes"))
+
+
+def client_modes(keyed: DataFrame) -> DataFrame:
+    """Per client: modal usable risk and bank codes, and the modal asset code
+    (sentinel and empty codes vote too)."""
+    return keyed.groupBy(CLIENT_KEY).agg(
         F.mode(F.when(_usable(c(RISK)), c(RISK)), True).alias("_risk_mode"),
         F.mode(F.when(_usable(c(BANK)), c(BANK)), True).alias("_bank_mode"),
         F.mode(c(CODE), True).alias("_code_mode"),
     )
 
 
-def _needs(class_fill: bool, risk_fill: bool, bank_fill: bool, code_fill: bool) -> Column:
-    has_id = c(ID).isNotNull()
-    parts = []
-    if class_fill:
-        parts.append(has_id & c(CODE).isNotNull() & _empty(c(CLASS)))
-    if risk_fill:
-        parts.append(has_id & _empty(c(RISK)))
-    if bank_fill:
-        parts.append(has_id & _empty(c(BANK)))
-    if code_fill:
-        parts.append(has_id & F.coalesce(c(CODE) == MISSING, F.lit(False)))
-    out = F.lit(False)
-    for p in parts:
-        out = out | p
-    return out
-
-
 def impute(
     df: DataFrame,
     fill_class: bool = True,
@@ -100,32 +91,38 @@ def impute(
     client; remaining sentinel risk code to the default; bank code from the
     client; sentinel asset code to the client's modal code. A missing cell is
     the sentinel or the empty string; modes count each row once and break ties
-    to the lowest value in code-point order.
+    to the lowest value in code-point order. Every mode reads columns that no
+    earlier step changes, so all of them come from ``df`` itself.
+
+    The modes are aggregated per client (combined on the map side) and joined
+    back in one left join on the client; adaptive execution broadcasts the
+    mode table when it is small and splits a hot client's partition when not.
     """
-    needs = _needs(fill_class, fill_risk, fill_bank, fill_code)
-    keep = df.where(~needs)
-    todo = df.where(needs)
+    if not (fill_class or fill_risk or fill_bank or fill_code):
+        return default_risk_code(df) if default_risk else df
+    keyed = df.withColumn(CLIENT_KEY, F.struct(c(ID)))
+    modes = client_modes(keyed)
     if fill_class:
-        todo = todo.join(class_modes(df), [ID, CODE], "left")
-    if fill_risk or fill_bank or fill_code:
-        todo = todo.join(client_modes(df), [ID], "left")
-    out = {name: c(name) for name in REPAIRED_ROW_COLUMNS}
+        modes = modes.join(client_class_modes(keyed), CLIENT_KEY, "left")
+    rows = keyed.join(modes, CLIENT_KEY, "left")
     has_id = c(ID).isNotNull()
+    out = {name: c(name) for name in REPAIRED_ROW_COLUMNS}
     if fill_class:
-        out[CLASS] = F.when(_empty(c(CLASS)) & c("_class_mode").isNotNull(), c("_class_mode")).otherwise(c(CLASS))
+        mode = F.when(c(CODE).isNotNull(), F.try_element_at(c("_class_modes"), c(CODE)))
+        out[CLASS] = F.when(has_id & _empty(c(CLASS)) & mode.isNotNull(), mode).otherwise(c(CLASS))
     if fill_risk:
-        out[RISK] = F.when(_empty(c(RISK)) & c("_risk_mode").isNotNull(), c("_risk_mode")).otherwise(c(RISK))
+        out[RISK] = F.when(has_id & _empty(c(RISK)) & c("_risk_mode").isNotNull(), c("_risk_mode")).otherwise(
+            c(RISK)
+        )
     if fill_bank:
-        out[BANK] = F.when(_empty(c(BANK)) & c("_bank_mode").isNotNull(), c("_bank_mode")).otherwise(c(BANK))
-    if fill_code:
-        out[CODE] = F.when(has_id & (c(CODE) == MISSING) & c("_code_mode").isNotNull(), c("_code_mode")).otherwise(
-            c(CODE)
+        out[BANK] = F.when(has_id & _empty(c(BANK)) & c("_bank_mode").isNotNull(), c("_bank_mode")).otherwise(
+            c(BANK)
         )
-    filled = todo.select(*[out[name].alias(name) for name in REPAIRED_ROW_COLUMNS])
-    rows = keep.unionByName(filled)
-    if default_risk:
-        rows = default_risk_code(rows)
-    return rows
+    if fill_code:
+        missing_code = F.coalesce(c(CODE) == MISSING, F.lit(False))
+        out[CODE] = F.when(has_id & missing_code & c("_code_mode").isNotNull(), c("_code_mode")).otherwise(c(CODE))
+    filled = rows.select(*[out[name].alias(name) for name in REPAIRED_ROW_COLUMNS])
+    return default_risk_code(filled) if default_risk else filled
 
 
 def fill_asset_class(df: DataFrame) -> DataFrame:
