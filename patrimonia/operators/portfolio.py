@@ -199,6 +199,33 @@ def client_metrics(current: DataFrame) -> DataFrame:
     )
 
 
+def catalog_coverage(local: DataFrame, assets: DataFrame, risks: DataFrame, banks: DataFrame) -> DataFrame:
+    """Per snapshot date of the final local rows: rows and value whose asset
+    code is in no catalog row (they drop out of the labelled view), and rows
+    whose risk or bank code has no label.
+
+    The catalogs are reduced to their distinct codes and joined by the
+    planner's size-based broadcast; one aggregation per date follows.
+    """
+    asset_codes = assets.select(c("cod_activo").alias("_a")).distinct()
+    risk_codes = risks.select(c("cod_perfil_riesgo").alias("_r")).distinct()
+    bank_codes = banks.select(c("cod_banca").alias("_b")).distinct()
+    rows = (
+        with_snapshot_date(local)
+        .join(asset_codes, c("cod_activo") == c("_a"), "left")
+        .join(risk_codes, c("cod_perfil") == c("_r"), "left")
+        .join(bank_codes, c("cod_banca") == c("_b"), "left")
+    )
+    missing_asset = c("_a").isNull()
+    return rows.groupBy("fecha").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_if(missing_asset).alias("sin_activo"),
+        F.coalesce(F.sum(F.when(missing_asset, c("aba"))), F.lit(0)).cast(SUM_AMOUNT).alias("valor_sin_activo"),
+        F.count_if(c("_r").isNull()).alias("sin_perfil"),
+        F.count_if(c("_b").isNull()).alias("sin_banca"),
+    )
+
+
 # DuckDB statements over the raw tables and catalogs that state what the
 # views return. Each is a chain of named steps ending in a SELECT.
 _SNAPSHOT_SQL = """TRY_CAST(try_strptime(ingestion_year || '-' || lpad(split_part(ingestion_month, '.', 1), 2, '0')
@@ -274,3 +301,14 @@ metrics AS (SELECT id_sistema_cliente, aum_cop, aum_usd, aum_total, num_activos,
     CASE WHEN aum_total <> 0 THEN CAST(aum_usd AS DOUBLE) / CAST(aum_total AS DOUBLE) * 100 END AS pct_exposicion_usd,
     perfil_riesgo, banca FROM m)"""
 CLIENT_METRICS_SQL = portfolio_chain_sql() + ",\n" + CLIENT_METRICS_CTES + "\nSELECT * FROM metrics"
+CATALOG_COVERAGE_SQL = portfolio_chain_sql() + f"""
+SELECT fecha, count(*) AS filas,
+    count(*) FILTER (WHERE a.cod_activo IS NULL) AS sin_activo,
+    CAST(coalesce(sum(CASE WHEN a.cod_activo IS NULL THEN l.aba END), 0) AS DECIMAL(38,4)) AS valor_sin_activo,
+    count(*) FILTER (WHERE r.cod_perfil_riesgo IS NULL) AS sin_perfil,
+    count(*) FILTER (WHERE b.cod_banca IS NULL) AS sin_banca
+FROM (SELECT *, {SNAPSHOT_DATE_SQL_EXPR} AS fecha FROM clean_local) AS l
+LEFT JOIN (SELECT DISTINCT cod_activo FROM catalogo_activos) AS a ON l.cod_activo = a.cod_activo
+LEFT JOIN (SELECT DISTINCT cod_perfil_riesgo FROM cat_perfil_riesgo) AS r ON l.cod_perfil = r.cod_perfil_riesgo
+LEFT JOIN (SELECT DISTINCT cod_banca FROM catalogo_banca) AS b ON l.cod_banca = b.cod_banca
+GROUP BY fecha"""

@@ -15,6 +15,7 @@ from patrimonia.operators import portfolio as pf
 from patrimonia.plans.cleaning import clean_intl, clean_local, cleaning_report
 from patrimonia.schemas import ASSET_CATALOG_COLUMNS, BANK_CATALOG_COLUMNS, INTL_COLUMNS, LOCAL_COLUMNS
 from patrimonia.schemas import RISK_CATALOG_COLUMNS
+from patrimonia.sources.csv_files import delivery_lines
 from patrimonia.sources.deliveries import load_csv_deliveries
 from patrimonia.sources.tables import RawTables
 from patrimonia.sources.warehouse import ensure_layers, publish
@@ -143,3 +144,8 @@ def portfolio_history_store(total: DataFrame, name: str = "portafolio_historico"
     """Store the combined portfolio with its snapshot date, partitioned by
     date, replacing the whole table; returns the stored table."""
     return publish(pf.with_snapshot_date(total), "final", name, partition_by=["fecha"])
+
+
+def run_etl_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV job over delivery folders on storage (``<root>/<delivery>/*.csv``)."""
+    return run_etl_from_csv(delivery_lines(spark, root))

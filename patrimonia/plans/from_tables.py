@@ -203,6 +203,11 @@ def client_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return pf.client_metrics(_current(spark, folder))
 
 
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return pf.catalog_coverage(clean_local(raw.local), raw.assets, raw.risks, raw.banks)
+
+
 # Client reports over the whole date range.
 def _range_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rpt.positions_in_range(_total(spark, folder))

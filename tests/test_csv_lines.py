@@ -150,3 +150,18 @@ def test_delivery_report_and_rejection(spark, odd_folder):
     # Loading the same deliveries again replaces their rows instead of adding them.
     ft.load_csv_deliveries(spark, odd_folder).collect()
     assert spark.table("raw.historico_macroactivos").count() == want
+
+
+def test_files_on_storage_read_into_the_same_lines(spark, odd_folder, tmp_path):
+    from patrimonia.sources.csv_files import delivery_lines
+
+    stored = {(r.archivo, r.num_linea): bytes(r.linea) for r in ft._lines(spark, odd_folder).collect()}
+    by_file = {}
+    for (archivo, n), line in stored.items():
+        by_file.setdefault(archivo, {})[n] = line
+    for archivo, lines in by_file.items():
+        target = tmp_path / archivo
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(b"\n".join(lines[n] for n in sorted(lines)) + b"\n")
+    got = {(r.archivo, r.num_linea): bytes(r.linea) for r in delivery_lines(spark, str(tmp_path)).collect()}
+    assert got == stored
