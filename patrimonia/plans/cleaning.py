@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrimonia.operators.cleaning import (
+    CLEAN_INTL_SQL,
+    GOOD_COUPON_SQL,
+    TYPED_LOCAL_SELECT_SQL,
     dedup_intl,
     dedup_local,
     drop_bad_coupon,
     fill_symbol,
     impute,
+    local_chain_sql,
     type_intl,
     type_local,
 )
@@ -105,3 +109,49 @@ def cleaning_report(
     for part in parts[1:]:
         rows = rows.unionByName(part)
     return rows.groupBy("tabla", "medida").agg(F.sum("filas").cast("bigint").alias("filas"))
+
+
+def cleaning_report_sql() -> str:
+    """DuckDB statement of the cleaning report over the raw tables."""
+    return (
+        local_chain_sql("filled_code")
+        + f""",
+final_local AS ({TYPED_LOCAL_SELECT_SQL}),
+final_intl AS ({CLEAN_INTL_SQL}),
+good AS ({GOOD_COUPON_SQL}),
+counts AS (SELECT
+    (SELECT count(*) FROM historico_macroactivos) AS l_raw,
+    (SELECT count(*) FROM historico_macroactivos WHERE id_sistema_cliente = 'NaN') AS l_no_client,
+    (SELECT count(*) FROM final_local) AS l_final,
+    (SELECT count(*) FROM final_local WHERE id_sistema_cliente IS NULL) AS l_id,
+    (SELECT count(*) FROM final_local WHERE aba IS NULL) AS l_aba,
+    (SELECT count(*) FROM historico_internacional) AS i_raw,
+    (SELECT count(*) FROM good) AS i_good,
+    (SELECT count(*) FROM final_intl) AS i_final,
+    (SELECT count(*) FROM final_intl WHERE id_sistema_cliente IS NULL) AS i_id,
+    (SELECT count(*) FROM final_intl WHERE cantidad IS NULL) AS i_qty,
+    (SELECT count(*) FROM final_intl WHERE valor_mercado IS NULL) AS i_value,
+    (SELECT count(*) FROM final_intl WHERE fecha_vencimiento IS NULL) AS i_maturity,
+    (SELECT count(*) FROM final_intl WHERE tasa_cupon IS NULL) AS i_coupon)
+SELECT tabla, medida, CAST(filas AS BIGINT) AS filas FROM counts, (VALUES
+    ('local', 'filas_raw'), ('local', 'sin_cliente'), ('local', 'duplicados'), ('local', 'filas_final'),
+    ('local', 'id_nulo'), ('local', 'aba_nulo'), ('internacional', 'filas_raw'),
+    ('internacional', 'cupon_invalido'), ('internacional', 'duplicados'), ('internacional', 'filas_final'),
+    ('internacional', 'id_nulo'), ('internacional', 'cantidad_nula'), ('internacional', 'valor_nulo'),
+    ('internacional', 'vencimiento_nulo'), ('internacional', 'cupon_nulo')) AS m(tabla, medida),
+LATERAL (SELECT CASE medida
+    WHEN 'filas_raw' THEN CASE tabla WHEN 'local' THEN l_raw ELSE i_raw END
+    WHEN 'sin_cliente' THEN l_no_client
+    WHEN 'duplicados' THEN CASE tabla WHEN 'local' THEN l_raw - l_no_client - l_final ELSE i_good - i_final END
+    WHEN 'filas_final' THEN CASE tabla WHEN 'local' THEN l_final ELSE i_final END
+    WHEN 'id_nulo' THEN CASE tabla WHEN 'local' THEN l_id ELSE i_id END
+    WHEN 'aba_nulo' THEN l_aba
+    WHEN 'cupon_invalido' THEN i_raw - i_good
+    WHEN 'cantidad_nula' THEN i_qty
+    WHEN 'valor_nulo' THEN i_value
+    WHEN 'vencimiento_nulo' THEN i_maturity
+    WHEN 'cupon_nulo' THEN i_coupon END AS filas) AS v"""
+    )
+
+
+CLEANING_REPORT_SQL = cleaning_report_sql()
