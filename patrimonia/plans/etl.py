@@ -149,3 +149,41 @@ def portfolio_history_store(total: DataFrame, name: str = "portafolio_historico"
 def run_etl_from_files(spark: SparkSession, root: str) -> DataFrame:
     """The CSV job over delivery folders on storage (``<root>/<delivery>/*.csv``)."""
     return run_etl_from_csv(delivery_lines(spark, root))
+
+
+def _etl_report_sql() -> str:
+    chain = pf.portfolio_chain_sql()
+    counts = [
+        ("final.histo_macroactivos", "clean_local"),
+        ("final.histo_internacional", "clean_intl"),
+        ("final.cat_perfil_riesgo", "cat_perfil_riesgo"),
+        ("final.catalogo_activos", "catalogo_activos"),
+        ("final.catalogo_banca", "catalogo_banca"),
+    ]
+    return chain + "\n" + " UNION ALL ".join(
+        f"SELECT '{name}' AS tabla, CAST(count(*) AS BIGINT) AS filas FROM {source}" for name, source in counts
+    )
+
+
+def _views_report_sql() -> str:
+    sources = [
+        ("vw_portafolio_local", 13, "v_local"),
+        ("vw_portafolio_internacional", 11, "v_intl"),
+        ("vw_portafolio_total", 11, "v_total"),
+        ("vw_portafolio_actual", 11, "v_current"),
+        ("vw_resumen_cliente", 4, "(SELECT DISTINCT id_sistema_cliente, moneda FROM v_current)"),
+        ("vw_composicion_activos", 5,
+         "(SELECT DISTINCT id_sistema_cliente, moneda, macroactivo, nombre_activo FROM v_current)"),
+        ("vw_composicion_pct", 6,
+         "(SELECT DISTINCT id_sistema_cliente, moneda, macroactivo, nombre_activo FROM v_current)"),
+        ("vw_metricas_cliente", 11, "(SELECT DISTINCT id_sistema_cliente FROM v_current)"),
+    ]
+    return pf.portfolio_chain_sql() + "\n" + " UNION ALL ".join(
+        f"SELECT '{name}' AS vista, {width} AS columnas, CAST(count(*) AS BIGINT) AS filas FROM {src} AS s"
+        for name, width, src in sources
+    )
+
+
+# DuckDB statements of the ETL report and the view report over the raw tables.
+RUN_ETL_SQL = _etl_report_sql()
+REGISTER_VIEWS_SQL = _views_report_sql()

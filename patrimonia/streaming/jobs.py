@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patrimonia.functions.dates import snapshot_date
-from patrimonia.functions.numbers import parse_decimal
+from patrimonia.functions.numbers import NUMBER_PATTERN, parse_decimal
 from patrimonia.operators.cleaning import drop_bad_coupon, fill_symbol, type_intl
-from patrimonia.operators.repair import repair_local_rows
+from patrimonia.operators.portfolio import SNAPSHOT_DATE_SQL_EXPR
+from patrimonia.operators.repair import REPAIRED_LOCAL_ROWS_SQL, repair_local_rows
 from patrimonia.operators import portfolio as pf
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.schemas import AMOUNT, INTL_COLUMNS, INTL_RAW, LOCAL_COLUMNS, LOCAL_RAW, SUM_AMOUNT
@@ -149,3 +150,15 @@ def start_client_metrics(
             .start()
         )
     return queries
+
+
+def _snapshot_totals_sql() -> str:
+    date = SNAPSHOT_DATE_SQL_EXPR.replace("ingestion_day", "new_ingestion_day")
+    value = f"CASE WHEN regexp_matches(trim(new_aba), '{NUMBER_PATTERN}') THEN TRY_CAST(trim(new_aba) AS DECIMAL(24,4)) END"
+    return f"""SELECT fecha, CAST(count(*) AS BIGINT) AS filas, CAST(count(DISTINCT new_id_sistema) AS BIGINT) AS clientes,
+    CAST(sum(valor) AS DECIMAL(38,4)) AS valor
+FROM (SELECT *, {date} AS fecha, {value} AS valor FROM ({REPAIRED_LOCAL_ROWS_SQL}) AS r) AS d GROUP BY fecha"""
+
+
+# DuckDB statement of the final per-snapshot totals.
+SNAPSHOT_TOTALS_SQL = _snapshot_totals_sql()
