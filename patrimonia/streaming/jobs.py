@@ -94,9 +94,10 @@ def snapshot_totals_from_changes(spark: SparkSession, location: str) -> DataFram
 
 
 def _landed(spark: SparkSession, folder: str, schema, columns: list[str]) -> DataFrame:
+    """Rows landed so far; a folder with no committed batch reads as empty."""
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*columns)
+    return spark.read.schema(schema).parquet(folder).select(*columns)
 
 
 def client_metrics_from_landing(
@@ -127,15 +128,17 @@ def start_client_metrics(
 
     Each batch lands in its own folder (a replayed batch overwrites it), then
     the metrics table is republished atomically; a lock serialises the two
-    feeds' refreshes.
+    feeds' landings and refreshes.
     """
     spark = local_stream.sparkSession
     lock = threading.Lock()
 
     def lander(kind: str):
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{location}/{kind}/batch={batch_id}")
+            # One feed lands and refreshes at a time, so a refresh never
+            # reads the other feed's batch while it is being written.
             with lock:
+                batch.write.mode("overwrite").parquet(f"{location}/{kind}/batch={batch_id}")
                 publish(client_metrics_from_landing(spark, location, risks, assets, banks), "final", table)
 
         return write
