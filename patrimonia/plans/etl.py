@@ -57,17 +57,22 @@ def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def portfolio_views(local: DataFrame, intl: DataFrame, risks: DataFrame, assets: DataFrame, banks: DataFrame):
     """The eight views over final tables, as (name, DataFrame) pairs."""
-    v1 = pf.portfolio_local(local, assets, risks, banks)
-    v2 = pf.portfolio_intl(intl)
-    v3 = pf.portfolio_total(v1, v2)
-    v4 = pf.portfolio_current(v3)
-    v6 = pf.asset_composition(v4)
-    return list(
-        zip(
-            VIEW_NAMES,
-            [v1, v2, v3, v4, pf.client_summary(v4), v6, pf.composition_pct(v6), pf.client_metrics(v4)],
-        )
-    )
+    labelled = pf.portfolio_local(local, assets, risks, banks)
+    foreign = pf.portfolio_intl(intl)
+    total = pf.portfolio_total(labelled, foreign)
+    current = pf.portfolio_current(total)
+    composition = pf.asset_composition(current)
+    frames = [
+        labelled,
+        foreign,
+        total,
+        current,
+        pf.client_summary(current),
+        composition,
+        pf.composition_pct(composition),
+        pf.client_metrics(current),
+    ]
+    return list(zip(VIEW_NAMES, frames))
 
 
 def register_views(spark: SparkSession, prefix: str = "final") -> DataFrame:
