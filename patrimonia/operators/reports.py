@@ -171,6 +171,25 @@ def top_local_assets(rows: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("id_sistema_cliente", "rango", "cod_activo", "nombre_activo", "macroactivo", "valor_total")
 
 
+def aum_history(total: DataFrame) -> DataFrame:
+    """Per client and snapshot date: COP, USD and total AUM (0 when none).
+
+    One aggregation over (client, date) with map-side combining; rows
+    without a date are left out.
+    """
+    v = c("valor")
+    dated = total if "fecha" in total.columns else with_snapshot_date(total)
+    return (
+        dated.where(c("fecha").isNotNull())
+        .groupBy("id_sistema_cliente", "fecha")
+        .agg(
+            F.coalesce(F.sum(F.when(c("moneda") == LOCAL_CURRENCY, v)), F.lit(0)).cast(SUM_AMOUNT).alias("aum_cop"),
+            F.coalesce(F.sum(F.when(c("moneda") == FOREIGN_CURRENCY, v)), F.lit(0)).cast(SUM_AMOUNT).alias("aum_usd"),
+            F.coalesce(F.sum(v), F.lit(0)).cast(SUM_AMOUNT).alias("aum_total"),
+        )
+    )
+
+
 def money_text(amount: Column, decimals: int) -> Column:
     """'$ ' and the amount with ',' every three digits, halves to even."""
     return F.concat(F.lit(MONEY_PREFIX), F.format_number(amount, decimals))
@@ -270,3 +289,9 @@ SELECT id_sistema_cliente, {_money_sql('aum_cop', 0)} AS aum_cop_txt, {_money_sq
 TOP_ASSETS_LABELS_SQL = TOP_LOCAL_ASSETS_SQL.rsplit("\nSELECT * FROM t", 1)[0] + f"""
 SELECT id_sistema_cliente, rango, cod_activo, nombre_activo, coalesce(macroactivo, '{DASH}') AS macroactivo_txt,
     CASE WHEN valor_total IS NOT NULL THEN {_money_sql('valor_total', 2)} END AS valor_txt FROM t"""
+AUM_HISTORY_SQL = portfolio_chain_sql() + f"""
+SELECT id_sistema_cliente, fecha,
+    CAST(coalesce(sum(CASE WHEN moneda = 'COP' THEN valor END), 0) AS DECIMAL(38,4)) AS aum_cop,
+    CAST(coalesce(sum(CASE WHEN moneda = 'USD' THEN valor END), 0) AS DECIMAL(38,4)) AS aum_usd,
+    CAST(coalesce(sum(valor), 0) AS DECIMAL(38,4)) AS aum_total
+FROM {_RANGE} GROUP BY id_sistema_cliente, fecha"""

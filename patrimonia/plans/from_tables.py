@@ -249,6 +249,10 @@ def range_intl_assets(spark: SparkSession, folder: str) -> DataFrame:
     return rpt.range_intl_assets(_range_rows(spark, folder))
 
 
+def aum_history(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.aum_history(_total(spark, folder))
+
+
 def _top_local(spark: SparkSession, folder: str) -> DataFrame:
     local_view = _views(spark, folder)[0]
     return rpt.top_local_assets(rpt.positions_in_range(local_view.select(*pf.PORTFOLIO_COLUMNS)))
