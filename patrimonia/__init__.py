@@ -8,4 +8,4 @@ DataFrame, so jobs compose with ``DataFrame.transform`` and stay lazy until a
 sink writes them.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
