@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from patrimonia.llm.storage import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = 0x2581  # stands for a space in pieces
+NO_PIECE = 0x110000  # a code beyond all characters
 CHARACTERS = 250_000  # looked up at a time
 
 
@@ -38,6 +39,19 @@ class Pieces:
     byte_ids: np.ndarray
     content: np.ndarray
     sizes: np.ndarray
+    known: wd.KnownWords = field(default_factory=wd.KnownWords)
+
+    def __post_init__(self) -> None:
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.upper = np.zeros(1 << 20, bool)  # the upper bits of all keys
+        self.upper[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and their places among the keys."""
+        likely = np.flatnonzero(self.upper[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
+        hit = self.keys[at] == hashes[likely]
+        return likely[hit], at[hit]
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -69,8 +83,12 @@ def read_pieces(model_file: str) -> Pieces:
 
 
 def substring_hash(text: str) -> np.uint64:
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    return wd.window_hashes(codes, len(codes))[0]
+    return wd.window_hashes(character_codes(np.frombuffer(text.encode("utf-32-le"), np.uint32)), len(text))[0]
+
+
+def character_codes(characters: np.ndarray) -> np.ndarray:
+    """Codes from 1, since a leading 0 would not change a hash."""
+    return characters.astype(np.uint64) + np.uint64(1)
 
 
 def encode_words(pieces: Pieces, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +105,14 @@ def encode_words(pieces: Pieces, words: pa.Array) -> tuple[np.ndarray, np.ndarra
     flat = np.concatenate(ids)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    return wd.laid_out(flat, counts[order], place)[0], counts
+    sizes = counts[order]
+    return wd.laid_out(flat, np.cumsum(sizes) - sizes, sizes, place)[0], counts
 
 
 def best_pieces(pieces: Pieces, text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As ``encode_words``, for words that are sorted by length and joined."""
     plain = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    codes = np.where(plain == 32, SPACE, np.where(plain == SPACE, 0, plain)).astype(np.uint64)
+    codes = character_codes(np.where(plain == 32, SPACE, np.where(plain == SPACE, NO_PIECE, plain)))
     ends = np.repeat(np.cumsum(sizes), sizes)
     position = np.arange(len(codes))
     score = np.full((min(pieces.longest, int(sizes[-1]) if len(sizes) else 0) + 1, len(codes)), -np.inf, np.float32)
@@ -102,11 +121,9 @@ def best_pieces(pieces: Pieces, text: str, sizes: np.ndarray) -> tuple[np.ndarra
     for n in range(1, len(score)):
         position = position[position + n <= ends[position]]
         rolling[position] = rolling[position] * wd.ROLL + codes[position + n - 1]
-        hashes = wd.mixed(rolling[position])
-        at = np.minimum(np.searchsorted(pieces.keys, hashes), len(pieces.keys) - 1)
-        hit = pieces.keys[at] == hashes
-        score[n, position[hit]] = pieces.scores[at[hit]]
-        number[n, position[hit]] = pieces.ids[at[hit]]
+        hit, at = pieces.find(wd.mixed(rolling[position]))
+        score[n, position[hit]] = pieces.scores[at]
+        number[n, position[hit]] = pieces.ids[at]
     if len(score) > 1:  # any character can be spelled in bytes
         unknown = number[1] < 0
         score[1, unknown] = 2 * pieces.scores.min() * byte_counts(plain[unknown])
@@ -140,7 +157,7 @@ def best_pieces(pieces: Pieces, text: str, sizes: np.ndarray) -> tuple[np.ndarra
         runs, sizes_of = np.append(flat, ids), np.append([len(x) for x in letters], np.ones(len(ids), np.int64))
         codes = np.arange(len(ids)) + len(letters)
         codes[spelled] = which
-        ids, bounds = wd.laid_out(runs, sizes_of, codes)
+        ids, bounds = wd.laid_out(runs, np.cumsum(sizes_of) - sizes_of, sizes_of, codes)
         owner = np.repeat(owner, np.diff(bounds))
     return ids, np.bincount(owner, minlength=len(sizes))
 
@@ -153,15 +170,15 @@ def byte_counts(codes: np.ndarray) -> np.ndarray:
 def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, and the bounds of each text's ids."""
     parts, bounds = wd.cut_at_spaces(texts)
-    known = parts.dictionary_encode()
-    flat, sizes = encode_words(pieces, known.dictionary)
-    ids, starts = wd.laid_out(flat, sizes, known.indices.to_numpy(zero_copy_only=False))
+    words = parts.dictionary_encode()
+    found = pieces.known.encode(words.dictionary, lambda new: encode_words(pieces, new))
+    ids, starts = wd.laid_out(*found, words.indices.to_numpy(zero_copy_only=False))
     return ids, starts[bounds]
 
 
 def decode_texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The texts whose ids lie between ``bounds``."""
-    content, starts = wd.laid_out(pieces.content, pieces.sizes, ids)
+    content, starts = wd.laid_out(pieces.content, pieces.starts, pieces.sizes, ids)
     offsets = pa.py_buffer(starts[bounds].astype(np.int32).tobytes())
     return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
 
@@ -169,7 +186,7 @@ def decode_texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Arra
 def encoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wd.small_batches([batch], limit=4 << 20):
+            for part in wd.small_batches([batch]):
                 ids, bounds = encode_texts(pieces.value, part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "piece_ids"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patrimonia.sources.warehouse import checkpoint_folder
+from patrimonia.sources.warehouse import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,11 +12,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it to the shared folder and read it again.
 
-    A lost executor costs no recomputation: the rows are read again from the
-    shared folder. Spark's context cleaner removes the files when the rows are
-    no longer referenced, if the session asks for that.
+    This cuts the lineage, so a lost executor costs no recomputation. Unlike a
+    checkpointed frame, the rows carry no inferred constraints along, which
+    double with every round of an iteration and in the end stall the planner.
     """
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    return materialize(df, "rows")

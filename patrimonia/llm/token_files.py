@@ -12,6 +12,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from functools import cache
 from itertools import chain
 
@@ -32,25 +33,36 @@ TOKENIZER = "byte_bpe_50k.json"
 FILE_COLUMNS = "part int, chunk int, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+@dataclass
+class Encoder:
+    """A tokenizer and the words that it has encoded so far."""
+
+    tokenizer: Tokenizer
+    known: wd.KnownWords = field(default_factory=wd.KnownWords)
+
+    def new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
+
 @cache
-def loaded(definition: str) -> Tokenizer:
+def loaded(definition: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # a text cannot smuggle in control ids
-    return tokenizer
+    return Encoder(tokenizer)
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the ids per text."""
     pieces, bounds = wd.cut_at_spaces(texts)
-    known = pieces.dictionary_encode()
-    found = [x.ids for x in tokenizer.encode_batch_fast(known.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(x) for x in found] + [1], np.int64)
-    flat = np.fromiter(chain(chain.from_iterable(found), [end_id]), np.uint32, sizes.sum())
+    words = pieces.dictionary_encode()
+    ids, starts, sizes = encoder.known.encode(words.dictionary, encoder.new_words)
     # The end id is one more piece behind each text.
-    codes = np.insert(known.indices.to_numpy(zero_copy_only=False).astype(np.int64), bounds[1:], len(found))
-    ids, ends = wd.laid_out(flat, sizes, codes)
-    return ids, np.diff(ends[bounds + np.arange(len(bounds))])
+    codes = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), bounds[1:], len(starts))
+    ids, ends = wd.laid_out(np.append(ids, np.int32(end_id)), np.append(starts, len(ids)), np.append(sizes, 1), codes)
+    return ids.astype(np.uint32), np.diff(ends[bounds + np.arange(len(bounds))])
 
 
 def encoded_chunks(definition: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

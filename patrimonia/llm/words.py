@@ -7,7 +7,7 @@ word alone, so hashes made by different tasks can be compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,14 +121,51 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.string(), len(at), [None, cuts, data]), np.searchsorted(at, offsets)
 
 
-def laid_out(values: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` hold runs of the given sizes; lay out the runs numbered in
-    ``codes`` one after another. Also gives where each starts, and the end."""
-    starts, lengths = np.cumsum(sizes) - sizes, sizes[codes]
+def laid_out(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lay out the runs of ``values`` numbered in ``codes`` one after another.
+    Also gives where each starts, and the end."""
+    lengths = sizes[codes]
     bounds = np.append(0, np.cumsum(lengths))
     return values[np.repeat(starts[codes] - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds
 
 
+class KnownWords:
+    """The ids of words that a worker has encoded before, up to a limit, so
+    that the common words of a corpus aren't encoded in every batch."""
+
+    def __init__(self, limit: int = 2_000_000) -> None:
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def encode(self, words: pa.Array, make: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Ids, and where those of each word start and how many they are.
+        ``make`` gives the ids of new words one after another, and their
+        numbers."""
+        if len(self.keys) > self.limit:
+            self.forget()
+        keys = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) if len(words) else self.keys[:0]
+        at = np.searchsorted(self.keys, keys)
+        hit = np.append(self.keys, 0)[at] == keys
+        hit &= at < len(self.keys)
+        new = np.flatnonzero(~hit)
+        ids, counts = make(words.take(pa.array(new)))
+        first = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[hit], sizes[hit] = self.starts[at[hit]], self.sizes[at[hit]]
+        starts[new], sizes[new] = first, counts
+        order = new[np.argsort(keys[new])]
+        places = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, places, keys[order])
+        self.starts = np.insert(self.starts, places, starts[order])
+        self.sizes = np.insert(self.sizes, places, sizes[order])
+        return self.ids, starts, sizes
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so that a
     batch of very long texts does not multiply in memory."""

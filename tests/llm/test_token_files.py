@@ -1,5 +1,6 @@
 import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from patrimonia.llm.packed_ids import pack, unpack
-from patrimonia.llm.token_files import TOKENIZER, encode, token_file_documents, write_token_files
+from patrimonia.llm.token_files import TOKENIZER, Encoder, encode, token_file_documents, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+@cache
 def plain():
     tokenizer = Tokenizer.from_file(FILE)
     tokenizer.encode_special_tokens = True
@@ -39,7 +41,7 @@ def test_packing_is_small_when_few_ids_are_large():
 @given(st.lists(st.text(alphabet=" \n\t  　ab'sé1.<|>\x00\x1c漢\U0001f600", max_size=30), max_size=4))
 def test_piecewise_encoding_equals_whole_encoding(texts):
     tokenizer = plain()
-    ids, lengths = encode(tokenizer, pa.array(texts, pa.string()), 2)
+    ids, lengths = encode(Encoder(tokenizer), pa.array(texts, pa.string()), 2)
     want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
     assert lengths.tolist() == [len(x) for x in want]
     assert ids.tolist() == [i for x in want for i in x]
