@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patrimonia.sources.warehouse import materialize
+
 # Largest dimension, in rows, that is shipped to every task in a join.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -40,6 +42,7 @@ def ordinal_within(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(c) for c in group_cols] + list(order_cols)
     ranged = df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, "ranged")  # both readers below see the same partitions
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols))
     )

@@ -59,25 +59,18 @@ def approx_value_counts(
 ) -> DataFrame:
     """Values whose count reaches ``share`` of the column's filled cells.
 
-    Per table, the filled-cell counts give each column's base; a frequent-items
-    pass with support scaled to the smallest base returns at most about
-    1 / support candidates per column, a superset of the frequent values. The
+    A frequent-items pass over the filled cells of each column returns at most
+    about 1 / support candidates, a superset of the frequent values. The
     candidates, a table of proven small size, are broadcast and counted
     exactly in one more pass.
     """
     frames = []
     for name, cols in columns.items():
         df = tables[name].select(*[F.when(~is_missing(c(x)), c(x)).alias(x) for x in cols])
-        filled = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c(x)).alias(x) for x in cols]).first()
-        total = filled["_rows"]
-        live = [x for x in cols if filled[x] > 0]
-        if not live or total == 0:
-            continue
-        s = max(min(support * min(filled[x] for x in live) / total, 1.0), 1e-6)
-        items = df.select(*live).freqItems(live, s).first()
-        for x in live:
-            values = [v for v in items[f"{x}_freqItems"] if v is not None]
-            frames.append((name, x, filled[x], values))
+        filled = df.agg(*[F.count(c(x)).alias(x) for x in cols]).first()
+        for x in (x for x in cols if filled[x] > 0):
+            items = df.select(x).where(c(x).isNotNull()).freqItems([x], support).first()
+            frames.append((name, x, filled[x], items[f"{x}_freqItems"]))
     spark = next(iter(tables.values())).sparkSession
     schema = "tabla string, columna string, m bigint, valor string"
     candidates = spark.createDataFrame([(t, col, m, v) for t, col, m, vals in frames for v in vals], schema)

@@ -16,6 +16,7 @@ from patrimonia.functions.dates import MATURITY_PATTERN, maturity_date
 from patrimonia.functions.numbers import NUMBER_PATTERN, parse_decimal
 from patrimonia.operators.repair import DEFAULT_RISK_CODE, REPAIRED_LOCAL_ROWS_SQL
 from patrimonia.schemas import AMOUNT, CLIENT_ID, COUPON, INTL_COLUMNS, LOCAL_COLUMNS, MISSING, QUANTITY, REPAIRED_COLUMNS
+from patrimonia.sources.warehouse import materialize
 
 c = F.col
 
@@ -94,9 +95,9 @@ def impute(
     to the lowest value in code-point order. Every mode reads columns that no
     earlier step changes, so all of them come from ``df`` itself.
 
-    The modes are aggregated per client (combined on the map side) and joined
-    back in one left join on the client; adaptive execution broadcasts the
-    mode table when it is small and splits a hot client's partition when not.
+    The modes are aggregated per client (combined on the map side), stored, and
+    joined back in one left join on the client; adaptive execution broadcasts
+    the mode table when it is small and splits a hot client's partition when not.
     """
     if not (fill_class or fill_risk or fill_bank or fill_code):
         return default_risk_code(df) if default_risk else df
@@ -104,7 +105,9 @@ def impute(
     modes = client_modes(keyed)
     if fill_class:
         modes = modes.join(client_class_modes(keyed), CLIENT_KEY, "left")
-    rows = keyed.join(modes, CLIENT_KEY, "left")
+    # Stored first, so that the join reads an exchange of its own and adaptive
+    # execution can split the partition of a client with very many rows.
+    rows = keyed.join(materialize(modes, "client-modes"), CLIENT_KEY, "left")
     has_id = c(ID).isNotNull()
     out = {name: c(name) for name in REPAIRED_ROW_COLUMNS}
     if fill_class:

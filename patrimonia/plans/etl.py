@@ -16,7 +16,7 @@ from patrimonia.plans.cleaning import clean_intl, clean_local, cleaning_report
 from patrimonia.schemas import ASSET_CATALOG_COLUMNS, BANK_CATALOG_COLUMNS, INTL_COLUMNS, LOCAL_COLUMNS
 from patrimonia.schemas import RISK_CATALOG_COLUMNS
 from patrimonia.sources.csv_files import delivery_lines
-from patrimonia.sources.deliveries import load_csv_deliveries
+from patrimonia.sources.deliveries import load_csv_deliveries, loaded_table
 from patrimonia.sources.tables import RawTables
 from patrimonia.sources.warehouse import ensure_layers, publish
 
@@ -124,7 +124,7 @@ def raw_tables_from_layer(spark: SparkSession, layer: str = "raw") -> RawTables:
     """The raw layer written by the delivery loader, as feeds and catalogs."""
 
     def t(name: str) -> DataFrame:
-        return spark.table(f"{layer}.{name}")
+        return spark.table(f"{layer}.{loaded_table(name)}")
 
     risks = latest_catalog(t("cat_perfil_riesgo"), "cod_perfil_riesgo", "perfil_riesgo")
     return RawTables(

@@ -426,13 +426,18 @@ def run_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return seg.run_segmentation(client_metrics(spark, folder), _stored_segments(spark, folder))
 
 
+def segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    before = read_table(spark, folder, "cliente_segmento_anterior")
+    return seg.segment_changes(before, _stored_segments(spark, folder))
+
+
 # Streaming jobs over the folder's feeds, run until caught up.
 def _local_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return sf.read_feed_stream(spark, folder, LOCAL_RAW, "historico_macroactivos.parquet")
+    return sf.read_table_stream(spark, folder, "historico_macroactivos", LOCAL_RAW)
 
 
 def _intl_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return sf.read_feed_stream(spark, folder, INTL_RAW, "historico_internacional.parquet")
+    return sf.read_table_stream(spark, folder, "historico_internacional", INTL_RAW)
 
 
 def stream_local_repair(spark: SparkSession, folder: str) -> DataFrame:

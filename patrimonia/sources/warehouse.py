@@ -53,6 +53,12 @@ def publish(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     table = f"`{layer}`.`{name}`"
+    written = spark.read.parquet(path).schema
+    if not partition_by and spark.catalog.tableExists(f"{layer}.{name}") and spark.table(table).schema == written:
+        # One step in the catalog: a reader finds the old rows or the new ones.
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{layer}.{name}")
+        return spark.table(f"{layer}.{name}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
     if partition_by:
@@ -75,6 +81,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any Hadoop file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isDirectory()
+
+
 def materialize(df: DataFrame, name: str = "tabla") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint directory and return
     the written rows, cutting the lineage.

@@ -144,12 +144,12 @@ def test_delivery_report_and_rejection(spark, odd_folder):
             assert r.estado == "rechazada" and r.filas_cargadas == 0
         else:
             assert r.estado == "cargada"
-    loaded = spark.table("raw.historico_macroactivos").where("entrega NOT IN ('')").count()
+    loaded = spark.table("raw.historico_macroactivos_entregas").where("entrega NOT IN ('')").count()
     want = sum(r.filas_cargadas for (e, a), r in report.items() if a == "historico_aba_macroactivos.csv")
     assert loaded == want
     # Loading the same deliveries again replaces their rows instead of adding them.
     ft.load_csv_deliveries(spark, odd_folder).collect()
-    assert spark.table("raw.historico_macroactivos").count() == want
+    assert spark.table("raw.historico_macroactivos_entregas").count() == want
 
 
 def test_files_on_storage_read_into_the_same_lines(spark, odd_folder, tmp_path):
@@ -165,3 +165,37 @@ def test_files_on_storage_read_into_the_same_lines(spark, odd_folder, tmp_path):
         target.write_bytes(b"\n".join(lines[n] for n in sorted(lines)) + b"\n")
     got = {(r.archivo, r.num_linea): bytes(r.linea) for r in delivery_lines(spark, str(tmp_path)).collect()}
     assert got == stored
+
+
+def _delivery(name, value):
+    """One made-up local file of a single row."""
+    file = f"{name}/historico_aba_macroactivos.csv"
+    return [(file, 1, b"id_sistema_cliente,aba"), (file, 2, f"{value},1.0".encode())]
+
+
+def test_deliveries_add_up_and_a_reload_replaces_its_own(spark):
+    from patrimonia.sources.deliveries import load_csv_deliveries
+
+    schema = "archivo string, num_linea bigint, linea binary"
+    held = lambda: sorted(
+        (r.entrega, r.id_sistema_cliente)
+        for r in spark.table("raw.historico_macroactivos_entregas").where("entrega LIKE 'prueba%'").collect()
+    )
+    load_csv_deliveries(spark.createDataFrame(_delivery("prueba_a", "1"), schema)).collect()
+    load_csv_deliveries(spark.createDataFrame(_delivery("prueba_b", "2"), schema)).collect()
+    assert held() == [("prueba_a", "1"), ("prueba_b", "2")]
+    load_csv_deliveries(spark.createDataFrame(_delivery("prueba_a", "3"), schema)).collect()
+    assert held() == [("prueba_a", "3"), ("prueba_b", "2")]
+    repeated = [("prueba_a/catalogo_banca.csv", i, x) for i, x in enumerate([b"cod_banca,banca", b"PR,x", b"PR,y"], 1)]
+    load_csv_deliveries(spark.createDataFrame([*_delivery("prueba_a", "4"), *repeated], schema)).collect()
+    assert held() == [("prueba_b", "2")]
+
+
+def test_unclean_lines_are_read(spark):
+    lines = [b'2024,12" pipe,x', b'"' * 20_000 + b",b", b"a,\xff\xfe,c", b',"x,y",', b'"""a,b"",",c', b'"open,end']
+    rows = spark.createDataFrame([("d/f.csv", i, x) for i, x in enumerate(lines)], "archivo string, num_linea bigint, linea binary")
+    got = [r.valores for r in cv.split_lines(rows).orderBy("num_linea").collect()]
+    assert got[0] == ["2024", '12" pipe', "x"]
+    assert len(got[1]) == 2 and got[1][1] == "b"
+    assert got[2][0] == "a" and got[2][2] == "c"
+    assert got[3:] == [["", "x,y", ""], ['"a,b",', "c"], ['"open', "end"]]
