@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +26,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = 0x2581  # stands for a space in pieces
 NO_PIECE = 0x110000  # a code beyond all characters
 CHARACTERS = 250_000  # looked up at a time
+DECODED_IDS = 1_000_000  # decoded at a time
 
 
 @dataclass
@@ -186,7 +188,7 @@ def decode_texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Arra
 def encoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wd.small_batches([batch]):
+            for part in wd.small_batches([batch], limit=4 << 20):
                 ids, bounds = encode_texts(pieces.value, part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "piece_ids"])
@@ -197,10 +199,13 @@ def encoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
 def decoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("piece_ids")
-            ids, bounds = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            columns = [batch.column("doc_id"), lists, decode_texts(pieces.value, ids, bounds)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece_ids", "text"])
+            sizes = pc.list_value_length(batch.column("piece_ids")).to_numpy(zero_copy_only=False)
+            for part in wd.cut_batch(batch, sizes, DECODED_IDS):
+                lists = part.column("piece_ids")
+                bounds = lists.offsets.to_numpy()
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                columns = [part.column("doc_id"), lists, decode_texts(pieces.value, ids, bounds - bounds[0])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece_ids", "text"])
 
     return run
 

@@ -133,7 +133,7 @@ class KnownWords:
     """The ids of words that a worker has encoded before, up to a limit, so
     that the common words of a corpus aren't encoded in every batch."""
 
-    def __init__(self, limit: int = 2_000_000) -> None:
+    def __init__(self, limit: int = 500_000) -> None:
         self.limit = limit
         self.forget()
 
@@ -171,8 +171,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit
     batch of very long texts does not multiply in memory."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // limit
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]])
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        yield from cut_batch(batch, sizes, limit)
+
+
+def cut_batch(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose rows have about ``limit`` in sum of ``sizes``."""
+    part = np.cumsum(sizes.astype(np.int64)) // limit
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]])
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
