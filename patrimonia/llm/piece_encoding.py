@@ -1,9 +1,8 @@
-"""Subword encoding by a batched Viterbi search, and decoding.
+"""Subword encoding by the merges of a vocabulary, and decoding.
 
-The distinct words of many texts are encoded together. Hashes of all their
-substrings are looked up in the sorted keys of the vocabulary; then words of
-equal length advance one character at a time, and a vectorised maximum keeps
-the best last piece for each place.
+The distinct words of many texts are encoded together. They start as single
+characters. In each round every word joins the two neighbours that make its
+best-ranked piece, until no neighbours make one.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +25,21 @@ from patrimonia.llm.storage import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = 0x2581  # stands for a space in pieces
 NO_PIECE = 0x110000  # a code beyond all characters
-CHARACTERS = 250_000  # looked up at a time
+CHARACTERS = 250_000  # merged at a time
+LONG_WORD = 64  # characters from which a word is merged by itself
 DECODED_IDS = 1_000_000  # decoded at a time
 
 
 @dataclass
 class Pieces:
-    """Sorted substring hashes of a vocabulary with the id and score of each
-    piece, the ids of the 256 single bytes, and the bytes of every id."""
+    """Sorted hashes of the pieces of a vocabulary with the id and score of
+    each, the scores by text, the ids of the 256 single bytes, and the bytes of
+    every id."""
 
     keys: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
-    longest: int
+    by_text: dict[str, float]
     byte_ids: np.ndarray
     content: np.ndarray
     sizes: np.ndarray
@@ -47,6 +49,8 @@ class Pieces:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.upper = np.zeros(1 << 20, bool)  # the upper bits of all keys
         self.upper[self.keys >> np.uint64(44)] = True
+        self.neighbours = {p[i : i + 2] for p in self.by_text for i in range(len(p) - 1)}
+        self.powers = wd.ROLL ** np.arange(max(map(len, self.by_text)) + 1, dtype=np.uint64)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and their places among the keys."""
@@ -57,12 +61,8 @@ class Pieces:
 
 
 def read_pieces(model_file: str) -> Pieces:
-    """Read a vocabulary with single-byte pieces.
-
-    Merge-based vocabularies rank their pieces and hold no probabilities. By
-    Zipf's law the piece of rank r gets a share of about 1 / (r + 1), and its
-    logarithm is the score.
-    """
+    """Read a merge-based vocabulary with single-byte pieces. The scores rank
+    its pieces: the higher, the sooner it is made."""
     model = SentencePieceProcessor(model_file=model_file)
     usual, content, byte_ids = {}, [], np.zeros(256, np.int32)
     for i in range(model.get_piece_size()):
@@ -75,13 +75,13 @@ def read_pieces(model_file: str) -> Pieces:
         else:
             usual[i] = piece
             content.append(piece.replace(chr(SPACE), " ").encode())
-    longest = max(map(len, usual.values()))
     keys = np.array([substring_hash(p) for p in usual.values()], np.uint64)
     order = np.argsort(keys)
     ids = np.array(list(usual), np.int32)[order]
-    scores = -np.log(1 + np.abs([model.get_score(int(i)) for i in ids]))
+    scores = np.array([model.get_score(int(i)) for i in ids])
+    by_text = {usual[i]: score for i, score in zip(ids.tolist(), scores.tolist())}
     flat = np.frombuffer(b"".join(content), np.uint8)
-    return Pieces(keys[order], ids, scores, longest, byte_ids, flat, np.array([len(c) for c in content]))
+    return Pieces(keys[order], ids, scores, by_text, byte_ids, flat, np.array([len(c) for c in content]))
 
 
 def substring_hash(text: str) -> np.uint64:
@@ -97,60 +97,31 @@ def encode_words(pieces: Pieces, words: pa.Array) -> tuple[np.ndarray, np.ndarra
     """Ids of all words one after another, and the number of ids per word."""
     text = words.to_pylist()
     sizes = np.array([len(w) for w in text], np.int64)
-    order = np.argsort(sizes, kind="stable")
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes[order]) // CHARACTERS)) + 1
-    ids, counts = [np.zeros(0, np.int32)], np.zeros(len(text), np.int64)
-    for own in np.split(order, cuts):
-        found, n = best_pieces(pieces, "".join(text[i] for i in own), sizes[own])
-        ids.append(found)
-        counts[own] = n
-    flat = np.concatenate(ids)
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    sizes = counts[order]
-    return wd.laid_out(flat, np.cumsum(sizes) - sizes, sizes, place)[0], counts
-
-
-def best_pieces(pieces: Pieces, text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``encode_words``, for words that are sorted by length and joined."""
-    plain = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHARACTERS)) + 1
+    parts = [merged_pieces(pieces, [text[i] for i in own], sizes[own]) for own in np.split(np.arange(len(text)), cuts)]
+    ids, counts = zip(*parts)
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+def merged_pieces(pieces: Pieces, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encode_words``, all at once."""
+    plain = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     codes = character_codes(np.where(plain == 32, SPACE, np.where(plain == SPACE, NO_PIECE, plain)))
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    position = np.arange(len(codes))
-    score = np.full((min(pieces.longest, int(sizes[-1]) if len(sizes) else 0) + 1, len(codes)), -np.inf, np.float32)
-    number = np.full(score.shape, -1, np.int32)
-    rolling = np.zeros(len(codes), np.uint64)
-    for n in range(1, len(score)):
-        position = position[position + n <= ends[position]]
-        rolling[position] = rolling[position] * wd.ROLL + codes[position + n - 1]
-        hit, at = pieces.find(wd.mixed(rolling[position]))
-        score[n, position[hit]] = pieces.scores[at]
-        number[n, position[hit]] = pieces.ids[at]
-    if len(score) > 1:  # any character can be spelled in bytes
-        unknown = number[1] < 0
-        score[1, unknown] = 2 * pieces.scores.min() * byte_counts(plain[unknown])
-
-    taken = np.zeros(len(codes), np.int64)  # the length of the piece that starts here
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    taken = np.ones(len(codes), np.int64)  # the length of the piece that starts here
+    merge_short_words(pieces, codes, owner, np.flatnonzero(sizes[owner] < LONG_WORD), taken)
     starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes[sizes > 0]):
-        start = starts[sizes == size]
-        best = np.zeros((size + 1, len(start)), np.float64)
-        last = np.zeros((size + 1, len(start)), np.int64)
-        for end in range(1, size + 1):
-            lengths = np.arange(1, min(end, len(score) - 1) + 1)
-            options = best[end - lengths] + score[lengths[:, None], start + end - lengths[:, None]]
-            chosen = options.argmax(axis=0)
-            best[end], last[end] = options[chosen, np.arange(len(start))], chosen + 1
-        row, end = np.arange(len(start)), np.full(len(start), size)
-        while len(row):
-            length = last[end, row]
-            taken[start[row] + end - length] = length
-            end = end - length
-            row, end = row[end > 0], end[end > 0]
+    for i in np.flatnonzero(sizes >= LONG_WORD):
+        taken[starts[i] : starts[i] + sizes[i]] = merge_long_word(pieces, words[i])
 
     at = np.flatnonzero(taken)
-    ids = number[taken[at], at]
-    owner = np.repeat(np.arange(len(sizes)), sizes)[at]
+    owner, hashes = owner[at], np.zeros(len(at), np.uint64)
+    for n in range(taken.max(initial=0)):
+        more = np.flatnonzero(taken[at] > n)
+        hashes[more] = hashes[more] * wd.ROLL + codes[at[more] + n]
+    ids = np.full(len(at), -1, np.int32)
+    hit, found = pieces.find(wd.mixed(hashes))
+    ids[hit] = pieces.ids[found]
     spelled = np.flatnonzero(ids < 0)
     if len(spelled):
         distinct, which = np.unique(plain[at[spelled]], return_inverse=True)
@@ -164,14 +135,84 @@ def best_pieces(pieces: Pieces, text: str, sizes: np.ndarray) -> tuple[np.ndarra
     return ids, np.bincount(owner, minlength=len(sizes))
 
 
-def byte_counts(codes: np.ndarray) -> np.ndarray:
-    """Bytes of each character in UTF-8."""
-    return 1 + (codes >= 0x80).astype(int) + (codes >= 0x800) + (codes >= 0x10000)
+def merge_short_words(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, at: np.ndarray, taken: np.ndarray) -> None:
+    """Merge the characters at the places ``at``, and note in ``taken`` how long
+    each piece is, or 0 where none starts. Each round makes one merge in every
+    word, the first of the best, since a merge can offer a better one."""
+    hashes, owner = codes[at], owner[at]
+
+    def joined(left: np.ndarray) -> np.ndarray:
+        return hashes[left] * pieces.powers[taken[at[left + 1]]] + hashes[left + 1]
+
+    def rate(left: np.ndarray) -> None:
+        score[left] = -np.inf
+        left = left[left + 1 < len(at)]
+        left = left[owner[left] == owner[left + 1]]
+        hit, found = pieces.find(wd.mixed(joined(left)))
+        score[left[hit]] = pieces.scores[found]
+
+    score = np.empty(len(at))
+    rate(np.arange(len(at)))
+    while len(at):
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        best = np.repeat(np.maximum.reduceat(score, first), np.diff(np.append(first, len(at))))
+        kept = best > -np.inf
+        left = np.flatnonzero(kept & (score == best))
+        left = left[np.diff(owner[left], prepend=-1) > 0]
+        hashes[left] = joined(left)
+        taken[at[left]] += taken[at[left + 1]]
+        taken[at[left + 1]] = 0
+        kept[left + 1] = False
+        left = (np.cumsum(kept) - 1)[left]
+        at, owner, hashes, score = at[kept], owner[kept], hashes[kept], score[kept]
+        rate(np.append(left, left[left > 0] - 1))
+
+
+def merge_long_word(pieces: Pieces, word: str) -> np.ndarray:
+    """The length of the piece that starts at each character, or 0.
+
+    The merges wait in a heap, so the time hardly grows faster than the word.
+    Characters that are neighbours in no piece part the word beforehand.
+    """
+    text = word.replace(chr(SPACE), "\0").replace(" ", chr(SPACE))
+    cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in pieces.neighbours]
+    taken = np.ones(len(text), np.int64)
+    for start, end in zip([0, *cuts], [*cuts, len(text)]):
+        if end - start > 1:
+            taken[start:end] = merge_by_heap(pieces.by_text, text[start:end])
+    return taken
+
+
+def merge_by_heap(scores: dict[str, float], text: str) -> list[int]:
+    size, before = [1] * len(text), list(range(-1, len(text)))  # before[i]: where the piece that ends at i starts
+
+    def merge(left: int) -> tuple[float, int, int] | None:
+        """What the pieces from ``left`` on would make."""
+        right = left + size[left]
+        if left < 0 or right == len(text):
+            return None
+        end = right + size[right]
+        score = scores.get(text[left:end])
+        return None if score is None else (-score, left, end)
+
+    heap = [m for m in map(merge, range(len(text))) if m]
+    heapify(heap)
+    while heap:
+        _, left, end = heappop(heap)
+        right = left + size[left]
+        if size[left] and right < end and right + size[right] == end:
+            size[left], size[right], before[end] = end - left, 0, left
+            for m in (merge(left), merge(before[left])):
+                if m:
+                    heappush(heap, m)
+    return size
 
 
 def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, and the bounds of each text's ids."""
-    parts, bounds = wd.cut_at_spaces(texts)
+    texts = pc.fill_null(texts, "")
+    marked = pc.binary_join_element_wise(pa.scalar(" "), texts, "")
+    parts, bounds = wd.cut_at_spaces(pc.if_else(pc.equal(texts, ""), "", marked), whole_runs=True)
     words = parts.dictionary_encode()
     found = pieces.known.encode(words.dictionary, lambda new: encode_words(pieces, new))
     ids, starts = wd.laid_out(*found, words.indices.to_numpy(zero_copy_only=False))
@@ -182,7 +223,8 @@ def decode_texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Arra
     """The texts whose ids lie between ``bounds``."""
     content, starts = wd.laid_out(pieces.content, pieces.starts, pieces.sizes, ids)
     offsets = pa.py_buffer(starts[bounds].astype(np.int32).tobytes())
-    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
+    marked = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, offsets, pa.py_buffer(content)])
+    return pc.replace_substring_regex(marked, r"\A ", "", max_replacements=1)
 
 
 def encoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -211,12 +253,12 @@ def decoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and ``piece_ids``, the most probable pieces of the whole text.
+    """``doc_id`` and ``piece_ids``, those that the vocabulary's own encoder
+    gives to the whole text with a space before it.
 
-    Words are cut before each space that a visible character follows, and no
-    piece spans a cut. Characters outside the vocabulary are spelled in bytes,
-    so every text comes back when decoded. Null and empty texts have no ids.
-    Of pieces with equal sums, the shorter last one wins.
+    Characters outside the vocabulary are spelled in bytes. So is U+2581, which
+    stands for a space in pieces and would come back as one; thus every text
+    comes back when decoded. Null and empty texts have no ids.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
     texts = docs.select(F.col("doc_id").cast("long"), "text")

@@ -94,12 +94,14 @@ def covered(starts: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_at_spaces(texts: pa.Array, whole_runs: bool = False) -> tuple[pa.Array, np.ndarray]:
     """Texts cut before each space that a visible character follows, and the
     bounds of each text's pieces.
 
     Tokenizers start a new word at such a space whatever stands around it, so
-    the pieces can be encoded one by one, and equal pieces once.
+    the pieces can be encoded one by one, and equal pieces once. With
+    ``whole_runs`` the cuts are before each run of spaces instead, for
+    vocabularies whose pieces hold spaces only at their start.
     """
     texts = pa.concat_arrays([pc.fill_null(texts, "")])
     _, offsets, data = texts.buffers()
@@ -111,7 +113,10 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # lead bytes of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
     blank = (np.arange(256) <= 32) | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
     begins = np.zeros(len(raw) + 1, bool)
-    begins[:-2] = (raw[:-1] == 32) & ~blank[raw[1:]]
+    if whole_runs:
+        begins[1:-1] = (raw[1:] == 32) & (raw[:-1] != 32)
+    else:
+        begins[:-2] = (raw[:-1] == 32) & ~blank[raw[1:]]
     begins[np.maximum(offsets[1:] - 1, 0)] = False
     begins[offsets] = True
     begins[-1] = False

@@ -1,14 +1,14 @@
-"""Best pieces against a plain search, and exact round trips."""
+"""Ids against those of the vocabulary's own encoder, and exact round trips."""
 
 import os
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
-from patrimonia.llm.piece_encoding import MODEL, decode_documents, decode_texts, encode_documents, encode_texts, read_pieces, substring_hash
+from patrimonia.llm.piece_encoding import MODEL, decode_documents, decode_texts, encode_documents, encode_texts, read_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 TEXTS = st.lists(st.text(alphabet=" \n▁the andig'é漢\U0001f600\x00", max_size=40) | st.none(), max_size=5)
@@ -19,30 +19,6 @@ def pieces():
     return read_pieces(FILE)
 
 
-def best_score(word):
-    """The highest sum of scores, one character after another."""
-    table = pieces()
-    text = word.replace("▁", "\0").replace(" ", "▁")
-    by_key = dict(zip(table.keys.tolist(), table.scores))
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        options = []
-        for start in range(max(0, end - table.longest), end):
-            score = by_key.get(int(substring_hash(text[start:end])))
-            if score is None and start == end - 1:
-                score = 2 * table.scores.min() * len(word[start].encode())
-            if score is not None:
-                options.append(best[start] + score)
-        best.append(max(options))
-    return best[-1]
-
-
-def score_of(ids):
-    table = pieces()
-    by_id = dict(zip(table.ids.tolist(), table.scores))
-    return sum(by_id.get(i, 2 * table.scores.min()) for i in ids)
-
-
 @settings(max_examples=100, deadline=None)
 @given(TEXTS)
 def test_texts_come_back(texts):
@@ -50,10 +26,13 @@ def test_texts_come_back(texts):
     assert decode_texts(pieces(), ids, bounds).to_pylist() == [t or "" for t in texts]
 
 
-def test_pieces_have_the_highest_score():
-    for word in (" the", "landing", " thehandigé", "x" * 40, " a▁b", "漢\U0001f600n"):
-        ids, _ = encode_texts(pieces(), pa.array([word]))
-        assert np.isclose(score_of(ids.tolist()), best_score(word), rtol=1e-5)
+@settings(max_examples=300, deadline=None)
+@given(TEXTS)
+def test_ids_are_those_of_the_own_encoder(texts):
+    texts = [(t or "").replace("▁", "_") for t in texts]
+    texts += ["The landing  des   maisons\n    漢字", " x", "z" * 500 + "ation" * 90, " " * 200 + "a", "in 1234567 abcabc" * 9]
+    ids, bounds = encode_texts(pieces(), pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == SentencePieceProcessor(model_file=FILE).encode(texts)
 
 
 def test_documents(spark):
