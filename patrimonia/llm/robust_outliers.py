@@ -68,22 +68,38 @@ def distance(n: int) -> Column:
     return sum((away[i] * away[j] * F.col("inverse")[i * n + j] for i in range(n) for j in range(n)), F.lit(0.0))
 
 
-def grouped(points: DataFrame, smallest: int) -> DataFrame:
-    """Give each row the group that it is judged in: its language and source,
-    or where those have few rows its language, or else all rows together."""
-    sources = points.groupBy("lang_group", "source_group").agg(F.count(F.lit(1)).alias("by_source"))
+def grouped(points: DataFrame, smallest: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the group that each is judged by, and the rows that each
+    of these groups is measured on.
+
+    A row is judged by its language and source, or where those have few rows by
+    its whole language, or else by the whole table. Thus the rows of a small
+    source never define alone what is regular.
+    """
+    by = ["lang_group", "source_group"]
+    sources = points.groupBy(*by).agg(F.count(F.lit(1)).alias("by_source"))
     langs = sources.groupBy("lang_group").agg(F.sum("by_source").alias("by_lang"))
-    out = points.join(sources, ["lang_group", "source_group"]).join(langs, "lang_group")
     source = F.when(F.col("by_source") >= smallest, F.col("source_group")).otherwise("any")
     lang = F.when(F.col("by_lang") >= smallest, F.col("lang_group")).otherwise("any")
-    return out.select("doc_id", "x", lang.alias("lang_group"), source.alias("source_group"))
+    judge = F.struct(lang.alias("lang_group"), source.alias("source_group")).alias("judge")
+    groups = kept(sources.join(langs, "lang_group").select(*by, judge))
+    judged = points.join(groups, by).select("doc_id", "x", "judge.*")
+
+    every = [F.lit("any").alias(name) for name in by]
+    wider = F.array(F.struct(*by), F.struct("lang_group", every[1]), F.struct(*every))
+    used = groups.select("judge").distinct()
+    holds = groups.select(*by, F.explode(wider).alias("judge")).join(used, "judge")
+    holds = kept(holds.groupBy(*by).agg(F.collect_list("judge").alias("judges")))
+    members = points.join(holds, by).select("x", F.explode("judges").alias("judge")).select("x", "judge.*")
+    return judged, members
 
 
 def outlier_distances(points: DataFrame, floors: list[float], smallest: int = SMALLEST_GROUP) -> DataFrame:
     """``doc_id`` and squared distance from the robust centre of its group, for
     rows of ``doc_id``, ``lang_group``, ``source_group`` and measures ``x``."""
     n, by = len(floors), ["lang_group", "source_group"]
-    points = kept(grouped(points, smallest))
+    judged, members = grouped(kept(points), smallest)
+    members = kept(members)
     inner = chi_square_quantile(HALF, n)
     factor = HALF / chi_square(inner, n + 2)  # the closest rows look narrower than all
     schema = "lang_group string, source_group string, centre array<double>, inverse array<double>"
@@ -92,18 +108,18 @@ def outlier_distances(points: DataFrame, floors: list[float], smallest: int = SM
     width = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) for i in range(n)]
     spread = F.array(*(width[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n)))
     centre = F.array(*(F.col(f"q{i}")[1] for i in range(n)))
-    start = points.groupBy(*by).agg(*quartiles).select(*by, centre.alias("centre"), spread.alias("spread"))
+    start = members.groupBy(*by).agg(*quartiles).select(*by, centre.alias("centre"), spread.alias("spread"))
     estimates = start.mapInPandas(inverted(floors, 1.0), schema)
 
     centre = F.array(*(F.avg(F.col("x")[i]) for i in range(n))).alias("centre")
     pairs = (F.covar_pop(F.col("x")[min(i, j)], F.col("x")[max(i, j)]) for i in range(n) for j in range(n))
     spread = F.array(*pairs).alias("spread")
     for _ in range(STEPS):
-        measured = points.join(kept(estimates), by).select(*by, "x", distance(n).alias("distance"))
+        measured = members.join(kept(estimates), by).select(*by, "x", distance(n).alias("distance"))
         limits = measured.groupBy(*by).agg(F.percentile_approx("distance", HALF, 1000).alias("limit"))
         closest = measured.join(limits, by).where("distance <= limit")
         estimates = closest.groupBy(*by).agg(centre, spread).mapInPandas(inverted(floors, factor), schema)
-    return points.join(kept(estimates), by).select("doc_id", distance(n).alias("distance"))
+    return judged.join(kept(estimates), by).select("doc_id", distance(n).alias("distance"))
 
 
 def judge_documents(docs: DataFrame, smallest: int = SMALLEST_GROUP) -> DataFrame:
@@ -112,7 +128,8 @@ def judge_documents(docs: DataFrame, smallest: int = SMALLEST_GROUP) -> DataFram
     A document fails the base rule with fewer than 50 words, or if more than
     half of them stand in repeated runs of three. The others are rejected if
     they lie farther from the robust centre of their language and source than
-    one regular document in a million. Null languages and sources form groups
+    one regular document in a million. Those of a source with few rows are held
+    against their whole language, or the whole table if that has few too. Null languages and sources form groups
     of their own. A null text has no words and fails the base rule. Rows
     without an id, or with the id of another row, are judged one by one. An
     empty table gives an empty table.

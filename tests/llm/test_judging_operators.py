@@ -22,6 +22,17 @@ def test_outliers_go_and_regular_texts_stay(spark):
     assert judge_documents(docs.limit(0)).collect() == []
 
 
+def test_rare_sources_are_held_against_their_language(spark):
+    pick = random.Random(7)
+    text = lambda mark="": " ".join("".join(pick.choices("abcdefghijkl", k=pick.randint(2, 8))) + mark for _ in range(90))
+    rows = [(i, text(), "en", "large") for i in range(200)] + [(300, text(), "en", "small"), (301, text(), "fr", "small")]
+    # Made-up junk: all that a rare source holds, and the only text of a language.
+    rows += [(400 + i, text("$$$"), "en", "rare") for i in range(8)] + [(500, text("$$$"), "de", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in judge_documents(docs).collect()}
+    assert got == {i: i < 400 for i, *_ in rows}
+
+
 def test_languages_of_held_out_texts(spark):
     pick = random.Random(6)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["str", "elk", "orn", "ing"], "cc": ["éa", "ço", "ùn", "îl"]}
