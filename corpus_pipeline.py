@@ -23,8 +23,12 @@ from patrimonia.sources.warehouse import checkpoint_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language: those without a letter."""
-    judged = identify_languages(docs, fit_languages(docs), docs.columns)
+    """Drop documents that are in no language: those without a letter. Without
+    any label to learn languages from, the letters alone decide."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model, docs.columns)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
