@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from patrimonia.functions.text import MISSING_TOKENS
 from patrimonia.plans import from_tables as ft
@@ -167,6 +168,26 @@ def test_files_on_storage_read_into_the_same_lines(spark, odd_folder, tmp_path):
     assert got == stored
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    from patrimonia.sources.csv_files import delivery_lines
+
+    lines = [b"a,b"] + [b"%d,\xf1\xff" % i + b"x" * (i % 50) for i in range(5000)] + [b"", b"last"]
+    (tmp_path / "enero 1+2 ñ%").mkdir()
+    (tmp_path / "enero 1+2 ñ%" / "f.csv").write_bytes(b"\r\n".join(lines) + b"\r\n")
+    (tmp_path / "enero 1+2 ñ%" / "g.csv").write_bytes(b"\n\nx")
+    (tmp_path / "enero 1+2 ñ%" / "empty.csv").write_bytes(b"")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = delivery_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    want = [("enero 1+2 ñ%/f.csv", i, x) for i, x in enumerate(lines, 1)]
+    want += [("enero 1+2 ñ%/g.csv", i, x) for i, x in enumerate([b"", b"", b"x"], 1)]
+    assert sorted((r.archivo, r.num_linea, bytes(r.linea)) for r in got) == want
+    assert len({r.task for r in got if r.archivo == "enero 1+2 ñ%/f.csv"}) > 1
+
+
 def _delivery(name, value):
     """One made-up local file of a single row."""
     file = f"{name}/historico_aba_macroactivos.csv"
