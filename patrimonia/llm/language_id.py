@@ -55,7 +55,7 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 def count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words and n-grams of each language in a batch."""
     for batch in batches:
-        for part in wd.small_batches([batch]):
+        for part in wd.small_batches([batch], limit=wd.TEXT_AT_ONCE):
             for lang in part.column("lang").unique():
                 texts = part.column("text").filter(pc.equal(part.column("lang"), lang))
                 split = wd.split_words(texts)
@@ -119,7 +119,7 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
     share = max_rows / max(1, labelled.count())
     if share < 1:
         labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = labelled.mapInArrow(count_units, "lang string, level int, unit long, times long")
+    counts = labelled.mapInArrow(wd.lean(count_units), "lang string, level int, unit long, times long")
     counts = counts.groupBy("lang", "level", "unit").agg(F.sum("times").alias("times"))
     rows = counts.where(F.col("times") >= F.when(F.col("level") == WORD, LEAST_COUNT).otherwise(1)).toArrow()
     languages = sorted(set(rows["lang"].unique().to_pylist()))
@@ -139,7 +139,7 @@ def predict(model: LanguageModel, columns: list[str]) -> Callable[[Iterable[pa.R
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for part in wd.small_batches([batch]):
+            for part in wd.small_batches([batch], limit=wd.TEXT_AT_ONCE):
                 split = wd.split_words(part.column("text"))
                 plain = letters(split)
                 lettered = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[split.codes]
@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: Sequence[
     """
     wanted = T.StructType([docs.schema[c] for c in columns])
     schema = T.StructType([*wanted, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(predict(model, list(columns)), schema)
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(wd.lean(predict(model, list(columns))), schema)
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,6 @@ SHORT = 20
 LEAST_VOTES = 0.1
 # Words put in or left out between two diagonals that are still one span.
 SLIP = 8
-TEXT_AT_ONCE = 1 << 20
 
 # A-Z to a-z; other ASCII characters but digits and letters separate words.
 TO_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -74,7 +73,7 @@ def possible_hits(known: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Ite
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wd.small_batches([batch], limit=TEXT_AT_ONCE):
+            for part in wd.small_batches([batch], limit=wd.TEXT_AT_ONCE):
                 split = license_words(part.column("text"))
                 at, hashes = runs(split)
                 near = np.searchsorted(known, hashes)

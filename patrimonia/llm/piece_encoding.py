@@ -230,7 +230,7 @@ def decode_texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Arra
 def encoded(pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in wd.small_batches([batch], limit=4 << 20):
+            for part in wd.small_batches([batch], limit=wd.TEXT_AT_ONCE):
                 ids, bounds = encode_texts(pieces.value, part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "piece_ids"])
@@ -262,13 +262,13 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encoded(pieces), "doc_id long, piece_ids array<int>")
+    return texts.mapInArrow(wd.lean(encoded(pieces)), "doc_id long, piece_ids array<int>")
 
 
 def decode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``piece_ids`` and the ``text`` that they spell."""
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
-    return docs.select("doc_id", "piece_ids").mapInArrow(decoded(pieces), "doc_id long, piece_ids array<int>, text string")
+    return docs.select("doc_id", "piece_ids").mapInArrow(wd.lean(decoded(pieces)), "doc_id long, piece_ids array<int>, text string")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

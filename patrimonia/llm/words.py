@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
+# Bytes of text that a worker turns into arrays at a time. The arrays take many
+# times that, and workers keep the memory that they once had.
+TEXT_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -179,6 +182,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit
         yield from cut_batch(batch, sizes, limit)
 
 
+def lean(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, with the memory that Arrow keeps for later given back after
+    each batch. Workers stay alive between stages and would hold on to it."""
+
+    def wrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.default_memory_pool()
+        for out in run(batches):
+            yield out
+            pool.release_unused()
+        pool.release_unused()
+
+    return wrapped
+
+
 def cut_batch(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose rows have about ``limit`` in sum of ``sizes``."""
     part = np.cumsum(sizes.astype(np.int64)) // limit

@@ -62,3 +62,32 @@ def test_leaks_with_any_two_words_replaced(spark):
     assert {r.doc_id for r in got} == leaks and len(got) == len(leaks)
     assert all((r.item_id, r.first_word, r.n_words, r.n_equal) == (7, 1, 13, 11) for r in got)
     assert benchmark_overlaps(docs.limit(0), items).collect() == benchmark_overlaps(docs, items.limit(0)).collect() == []
+
+
+def test_items_shorter_than_the_window_must_be_whole(spark):
+    items = [(1, "Five words make one item"), (2, "just two"), (3, " ".join(f"v{i}" for i in range(12))), (4, "five words make one item")]
+    texts = ["so five WORDS make one item.", "so Five words  make\none item yes", "five words make another item", "just two", "just two words"]
+    texts += [" ".join(f"v{i}" for i in range(n)) for n in (11, 12, 14)] + ["five words make one item " * 2, None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(1, 1), (1, 4), (3, 2), (6, 3), (7, 3), (8, 1), (8, 4)}
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
+
+
+def test_leaks_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    text = lambda n: [pick.choice("abcdefgh") for _ in range(n)]
+    items = [(i, text(pick.randint(5, 20))) for i in range(6)]
+    docs = [(i, text(pick.randint(0, 60))) for i in range(60)]
+    for i, words in docs:  # made-up leaks with a few words replaced
+        item = pick.choice(items)[1]
+        words[10:10] = [pick.choice("xyz") if pick.random() < 0.12 else w for w in item]
+
+    def holds(words, item):
+        width, least = (13, 11) if len(item) >= 13 else (len(item), len(item))
+        pairs = [(a, b) for a in range(len(words) - width + 1) for b in range(len(item) - width + 1)]
+        return any(sum(x == y for x, y in zip(words[a : a + width], item[b : b + width])) >= least for a, b in pairs)
+
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert got == {(d, i) for d, words in docs for i, item in items if holds(words, item)}

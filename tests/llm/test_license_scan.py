@@ -50,4 +50,4 @@ def test_short_notices_are_not_mixed_up(spark):
 def test_no_rows_and_stored_phrases(spark):
     assert scanned(spark, []) == []
     got = scanned(spark, [(1, "Released UNDER the MIT-License; Apache License, Version 2.0")])
-    assert got == [(1, 9, 2, 1, 5, "apache-2,mit", "apache-2,mit", 1.0)] and len(PHRASES) == 3
+    assert got == [(1, 10, 2, 1, 5, "apache-2,mit", "apache-2,mit", 1.0)] and len(PHRASES) == 3
