@@ -26,7 +26,7 @@ from patrimonia.llm import words as wd
 from patrimonia.llm.storage import read_table
 
 WINDOW = 13
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 PART = "__part"
 
 
@@ -68,6 +68,7 @@ def distinct_windows(width: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
         part = table[PART][0].as_py()
         hashes = np.unique(part_windows(table, width)[3])
         slices = np.split(hashes, range_ends(hashes, ranges)[:-1])
+        wd.give_back()
         return pa.table(
             {
                 "hash_range": pa.array(np.arange(ranges, dtype=np.int32)),
@@ -90,6 +91,7 @@ def held_earlier(table: pa.Table) -> pa.Table:
     repeated[order[1:][ordered[1:] == ordered[:-1]]] = True
     flags = np.split(repeated, np.cumsum([len(x) for x in slices])[:-1])
     bits = pa.array([np.packbits(x).tobytes() for x in flags], pa.binary())
+    wd.give_back()
     return table.drop_columns(["hashes"]).append_column("flags", bits)
 
 
@@ -125,6 +127,7 @@ def cut_passages(width: int, ranges: int, columns: list[str]) -> Callable[[pa.Ta
         texts = table["text"].to_pylist()
         for i in np.flatnonzero(n_removed):
             texts[i] = without_words(texts[i], removed[split.bounds[i] : split.bounds[i + 1]])
+        wd.give_back()
         cut = {"text": pa.array(texts, pa.string()), "n_words": pa.array(split.counts), "n_removed": pa.array(n_removed)}
         return pa.table({c: cut.get(c, table[c] if c in table.column_names else None) for c in columns})
 

@@ -182,16 +182,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit
         yield from cut_batch(batch, sizes, limit)
 
 
+def give_back() -> None:
+    """Return memory that Arrow keeps for later to the system."""
+    pa.default_memory_pool().release_unused()
+
+
 def lean(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``run``, with the memory that Arrow keeps for later given back after
     each batch. Workers stay alive between stages and would hold on to it."""
 
     def wrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool = pa.default_memory_pool()
         for out in run(batches):
             yield out
-            pool.release_unused()
-        pool.release_unused()
+            give_back()
+        give_back()
 
     return wrapped
 
