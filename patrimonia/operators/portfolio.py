@@ -165,15 +165,16 @@ def composition_pct(composition: DataFrame) -> DataFrame:
     )
 
 
-def client_metrics(current: DataFrame) -> DataFrame:
-    """Ten latest-date metrics per client in one aggregation.
+def client_metrics(current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Ten latest-date metrics per client in one aggregation. With rows of
+    several dates, ``by`` names further columns to group by.
 
     Pesos and dollars are added without conversion in aum_total. The two
     percentages are unrounded and NULL when the total is 0 or NULL; the modal
     labels ignore NULL and break ties to the lowest value.
     """
     v = c("valor")
-    metrics = current.groupBy("id_sistema_cliente").agg(
+    metrics = current.groupBy(*by, "id_sistema_cliente").agg(
         F.coalesce(F.sum(F.when(c("moneda") == LOCAL_CURRENCY, v)), F.lit(0)).cast(SUM_AMOUNT).alias("aum_cop"),
         F.coalesce(F.sum(F.when(c("moneda") == FOREIGN_CURRENCY, v)), F.lit(0)).cast(SUM_AMOUNT).alias("aum_usd"),
         F.sum(v).cast(SUM_AMOUNT).alias("aum_total"),
@@ -185,6 +186,7 @@ def client_metrics(current: DataFrame) -> DataFrame:
         F.mode("banca", True).alias("banca"),
     )
     return metrics.select(
+        *by,
         "id_sistema_cliente",
         "aum_cop",
         "aum_usd",

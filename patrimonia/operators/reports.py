@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrimonia.functions.groups import ordinal_within
 from patrimonia.functions.numbers import share
 from patrimonia.operators.portfolio import (
     FOREIGN_CURRENCY,
@@ -25,6 +26,7 @@ from patrimonia.operators.portfolio import (
     with_snapshot_date,
 )
 from patrimonia.schemas import SUM_AMOUNT
+from patrimonia.sources.warehouse import materialize
 
 c = F.col
 
@@ -190,6 +192,127 @@ def aum_history(total: DataFrame) -> DataFrame:
     )
 
 
+NO_DATA = "Sin datos para el rango seleccionado."
+CARDS = {
+    "AUM COP": "aum_cop_txt",
+    "AUM USD": "aum_usd_txt",
+    "# Activos": "num_activos_txt",
+    "Perfil de riesgo": "perfil_riesgo",
+    "Banca": "banca",
+}
+
+
+def client_report(
+    total: DataFrame, start: DateLike = None, end: DateLike = None, clients: list | None = None
+) -> DataFrame:
+    """The whole report of chosen clients, one row per line.
+
+    Sections: ``tarjetas`` (five cards), ``composicion`` (class mix),
+    ``internacional`` (foreign assets), ``top5`` (largest local assets), and
+    ``aviso``, the only line of a client without positions in the range.
+    ``clients`` defaults to all clients of ``total``, and the range to all its
+    dates. ``total`` is read several times, so it should be a stored table.
+    """
+    spark = total.sparkSession
+    if clients is None:
+        asked = total.select("id_sistema_cliente").where(c("id_sistema_cliente").isNotNull()).distinct()
+    else:
+        ids = [(str(x),) for x in clients]
+        asked = spark.createDataFrame(ids, "id string").select(c("id").cast("decimal(38,0)").alias("id_sistema_cliente"))
+        asked = asked.distinct()
+    rows = positions_in_range(total, start, end, clients).where(c("id_sistema_cliente").isNotNull())
+    labels = report_labels(client_range_report(rows))
+    cards = F.array(*[F.struct(F.lit(name).alias("etiqueta"), c(x).alias("texto")) for name, x in CARDS.items()])
+    by_class = Window.partitionBy("id_sistema_cliente").orderBy("macroactivo")
+    local = rows.where(c("moneda") == LOCAL_CURRENCY)
+    sections = {
+        "tarjetas": labels.select("id_sistema_cliente", F.posexplode(cards).alias("pos", "linea")).select(
+            "id_sistema_cliente", (c("pos") + 1).alias("orden"), "linea.*"
+        ),
+        "composicion": range_class_mix(rows).select(
+            "id_sistema_cliente", F.row_number().over(by_class).alias("orden"), c("macroactivo").alias("etiqueta"), "valor", "pct"
+        ),
+        "internacional": range_intl_assets(rows).withColumnRenamed("nombre_activo", "etiqueta"),
+        "top5": top_local_assets(local).select(
+            "id_sistema_cliente", c("rango").alias("orden"), c("cod_activo").alias("codigo"),
+            c("nombre_activo").alias("etiqueta"), c("valor_total").alias("valor"),
+            F.coalesce("macroactivo", F.lit(DASH)).alias("texto"),
+        ),
+        "aviso": asked.join(rows.select("id_sistema_cliente").distinct(), "id_sistema_cliente", "left_anti").select(
+            "id_sistema_cliente", F.lit(1).alias("orden"), F.lit(NO_DATA).alias("texto")
+        ),
+    }
+    out = None
+    for name, lines in sections.items():
+        lines = lines.withColumn("seccion", F.lit(name))
+        out = lines if out is None else out.unionByName(lines, allowMissingColumns=True)
+    return out.select(
+        "id_sistema_cliente", "seccion", c("orden").cast("int").alias("orden"), "codigo", "etiqueta",
+        c("valor").cast(SUM_AMOUNT).alias("valor"), "pct", "texto",
+    )
+
+
+def position_changes(total: DataFrame) -> DataFrame:
+    """What each client opened, closed or changed from month to month.
+
+    A position is a client's currency and asset name in a calendar month, with
+    its summed value. Each month is held against the one before it that has
+    any rows. Every row counts for its own month and, as the earlier value, for
+    the next one, so a single aggregation finds new, changed and closed
+    positions. Only the list of months reaches the driver. Rows without a
+    month, client or asset name are left out.
+    """
+    dated = total if "fecha" in total.columns else with_snapshot_date(total)
+    rows = dated.where(c("fecha").isNotNull() & c("id_sistema_cliente").isNotNull() & c("nombre_activo").isNotNull())
+    rows = rows.withColumn("mes", F.trunc("fecha", "month"))
+    months = sorted(r[0] for r in rows.select("mes").distinct().collect())
+    days = [F.lit(m) for m in months]
+    following = F.element_at(F.create_map(*[x for pair in zip(days, days[1:]) for x in pair]), c("mes")) if months[1:] else F.lit(None).cast("date")
+    value = F.coalesce(c("valor"), F.lit(0)).cast(SUM_AMOUNT)
+    none = F.lit(None).cast(SUM_AMOUNT)
+    own = F.struct(c("mes"), value.alias("valor"), none.alias("valor_anterior"))
+    later = F.struct(following.alias("mes"), none.alias("valor"), value.alias("valor_anterior"))
+    both = rows.select("id_sistema_cliente", "moneda", "nombre_activo", F.explode(F.array(own, later)).alias("x"))
+    both = both.select("id_sistema_cliente", "moneda", "nombre_activo", "x.*")
+    first = months[0] if months else None
+    compared = both.where(c("mes") > F.lit(first).cast("date")).groupBy("mes", "id_sistema_cliente", "moneda", "nombre_activo")
+    sums = compared.agg(*[F.sum(x).cast(SUM_AMOUNT).alias(x) for x in ("valor_anterior", "valor")])
+    before, now = (F.coalesce(c(x), F.lit(0)).cast(SUM_AMOUNT) for x in ("valor_anterior", "valor"))
+    change = F.when(c("valor_anterior").isNull(), "nueva").when(c("valor").isNull(), "cerrada").when(before != now, "valor")
+    return sums.withColumn("cambio", change).where(c("cambio").isNotNull()).select(
+        "mes", "id_sistema_cliente", "moneda", "nombre_activo", "cambio", before.alias("valor_anterior"), now.alias("valor"),
+        (now - before).cast(SUM_AMOUNT).alias("diferencia"),
+    )
+
+
+def asset_recommendations(current: DataFrame, segments: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` assets most widely held in each client's segment that the
+    client doesn't hold.
+
+    Assets are ranked once per segment. A client who holds ``h`` of them finds
+    the answer among the first ``h + n`` places, so only the places of the held
+    assets are gathered per client, and only the free ones are looked up.
+    """
+    known = segments.where(c("segmento").isNotNull()).select(c("id_sistema_cliente").cast("decimal(38,0)").alias("id"), "segmento")
+    clients = current.select(c("id_sistema_cliente").alias("id")).distinct().join(known, "id")
+    held = current.where(c("nombre_activo").isNotNull()).select(c("id_sistema_cliente").alias("id"), "moneda", "nombre_activo")
+    held = materialize(held.distinct().join(clients, "id"), "tenencias")
+    sizes = clients.groupBy("segmento").agg(F.count(F.lit(1)).alias("de"))
+    counts = held.groupBy("segmento", "moneda", "nombre_activo").agg(F.count(F.lit(1)).alias("clientes"))
+    ranked = ordinal_within(counts, ["segmento"], [c("clientes").desc(), c("moneda"), c("nombre_activo")], "lugar")
+    ranked = materialize(ranked.join(sizes, "segmento"), "lugares")
+    places = held.join(ranked, ["segmento", "moneda", "nombre_activo"]).groupBy("id").agg(F.collect_set("lugar").alias("suyos"))
+    last = ranked.groupBy("segmento").agg(F.max("lugar").alias("ultimo"))
+    asking = clients.join(places, "id", "left").join(last, "segmento")
+    own = F.coalesce("suyos", F.array().cast("array<int>"))
+    free = F.array_except(F.sequence(F.lit(1), F.least(F.size(own) + n, "ultimo")), own)
+    wanted = asking.select("id", "segmento", F.posexplode(F.slice(free, 1, n)).alias("pos", "lugar"))
+    return wanted.join(ranked, ["segmento", "lugar"]).select(
+        c("id").cast("bigint").alias("id_sistema_cliente"), (c("pos") + 1).cast("int").alias("rango"), "segmento", "moneda",
+        "nombre_activo", "clientes", (c("clientes") / c("de") * 100).alias("pct"),
+    )
+
+
 def money_text(amount: Column, decimals: int) -> Column:
     """'$ ' and the amount with ',' every three digits, halves to even."""
     return F.concat(F.lit(MONEY_PREFIX), F.format_number(amount, decimals))
@@ -295,3 +418,42 @@ SELECT id_sistema_cliente, fecha,
     CAST(coalesce(sum(CASE WHEN moneda = 'USD' THEN valor END), 0) AS DECIMAL(38,4)) AS aum_usd,
     CAST(coalesce(sum(valor), 0) AS DECIMAL(38,4)) AS aum_total
 FROM {_RANGE} GROUP BY id_sistema_cliente, fecha"""
+
+# DuckDB statement of the month-to-month changes.
+POSITION_CHANGES_SQL = (
+    portfolio_chain_sql()
+    + """,
+dated AS (SELECT CAST(date_trunc('month', fecha) AS DATE) AS mes, * FROM v_dated
+    WHERE fecha IS NOT NULL AND id_sistema_cliente IS NOT NULL AND nombre_activo IS NOT NULL),
+positions AS (SELECT mes, id_sistema_cliente, moneda, nombre_activo, sum(coalesce(valor, 0)) AS valor
+    FROM dated GROUP BY mes, id_sistema_cliente, moneda, nombre_activo),
+months AS (SELECT mes, lag(mes) OVER (ORDER BY mes) AS anterior FROM (SELECT DISTINCT mes FROM positions)),
+earlier AS (SELECT m.mes, p.* EXCLUDE (mes) FROM positions AS p JOIN months AS m ON m.anterior = p.mes),
+later AS (SELECT p.* FROM positions AS p JOIN months AS m USING (mes) WHERE m.anterior IS NOT NULL)
+SELECT mes, id_sistema_cliente, moneda, nombre_activo,
+    CASE WHEN e.valor IS NULL THEN 'nueva' WHEN l.valor IS NULL THEN 'cerrada' ELSE 'valor' END AS cambio,
+    coalesce(e.valor, 0) AS valor_anterior, coalesce(l.valor, 0) AS valor,
+    coalesce(l.valor, 0) - coalesce(e.valor, 0) AS diferencia
+FROM later AS l FULL JOIN earlier AS e USING (mes, id_sistema_cliente, moneda, nombre_activo)
+WHERE l.valor IS DISTINCT FROM e.valor"""
+)
+
+# DuckDB statement of the recommended assets, by comparing each client with
+# each asset of the segment.
+ASSET_RECOMMENDATIONS_SQL = (
+    portfolio_chain_sql()
+    + """,
+clients AS (SELECT DISTINCT s.id_sistema_cliente, s.segmento FROM cliente_segmento AS s
+    JOIN v_current AS v ON v.id_sistema_cliente = s.id_sistema_cliente WHERE s.segmento IS NOT NULL),
+held AS (SELECT DISTINCT k.*, v.moneda, v.nombre_activo FROM clients AS k
+    JOIN v_current AS v ON v.id_sistema_cliente = k.id_sistema_cliente WHERE v.nombre_activo IS NOT NULL),
+assets AS (SELECT segmento, moneda, nombre_activo, count(*) AS clientes FROM held GROUP BY ALL),
+sizes AS (SELECT segmento, count(*) AS de FROM clients GROUP BY segmento),
+lacking AS (SELECT k.id_sistema_cliente, a.*, 100.0 * a.clientes / z.de AS pct
+    FROM clients AS k JOIN assets AS a USING (segmento) JOIN sizes AS z USING (segmento)
+    ANTI JOIN held AS h ON h.id_sistema_cliente = k.id_sistema_cliente AND h.moneda = a.moneda
+        AND h.nombre_activo = a.nombre_activo)
+SELECT id_sistema_cliente, row_number() OVER (PARTITION BY id_sistema_cliente
+    ORDER BY clientes DESC, moneda, nombre_activo) AS rango, segmento, moneda, nombre_activo, clientes, pct
+FROM lacking QUALIFY rango <= 5"""
+)

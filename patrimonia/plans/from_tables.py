@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patrimonia.operators import approx as apx
@@ -20,12 +22,14 @@ from patrimonia.operators import reports as rpt
 from patrimonia.operators import segmentation as sg
 from patrimonia.plans import etl
 from patrimonia.plans import segmentation as seg
+from patrimonia.plans import stored
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
 from patrimonia.schemas import INTL_RAW, LOCAL_RAW
 from patrimonia.sources import csv_lines as cv
 from patrimonia.sources import deliveries as dl
 from patrimonia.sources import warehouse as wh
+from patrimonia.sources.stored import Warehouse
 from patrimonia.sources.tables import INPUT_TABLES, RawTables, read_table
 from patrimonia.sources.warehouse import publish
 from patrimonia.streaming import feeds as sf
@@ -253,6 +257,20 @@ def aum_history(spark: SparkSession, folder: str) -> DataFrame:
     return rpt.aum_history(_total(spark, folder))
 
 
+def client_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client's report over all dates."""
+    return rpt.client_report(wh.materialize(_total(spark, folder), "portafolio_total"))
+
+
+def position_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return rpt.position_changes(wh.materialize(_total(spark, folder), "portafolio_total"))
+
+
+def asset_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    current = wh.materialize(_current(spark, folder), "portafolio_actual")
+    return rpt.asset_recommendations(current, _stored_segments(spark, folder))
+
+
 def _top_local(spark: SparkSession, folder: str) -> DataFrame:
     local_view = _views(spark, folder)[0]
     return rpt.top_local_assets(rpt.positions_in_range(local_view.select(*pf.PORTFOLIO_COLUMNS)))
@@ -377,6 +395,20 @@ def portfolio_history_store(spark: SparkSession, folder: str) -> DataFrame:
     return etl.portfolio_history_store(_total(spark, folder))
 
 
+def warehouse_reopen(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a new warehouse from the folder's feeds, then open it again by its
+    location alone and list what is there."""
+    location = wh.checkpoint_folder(spark, "almacenes", uuid.uuid4().hex)
+    stored.fill_from_tables(Warehouse(spark, location), _raw(spark, folder))
+    return stored.contents(Warehouse(spark, location))
+
+
+def daily_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the folder's deliveries into a new warehouse, one after another."""
+    location = wh.checkpoint_folder(spark, "almacenes", uuid.uuid4().hex)
+    return stored.take_deliveries(Warehouse(spark, location), _lines(spark, folder))
+
+
 # Segmentation.
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return sg.segment_features(client_metrics(spark, folder))
@@ -426,6 +458,15 @@ def run_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return seg.run_segmentation(client_metrics(spark, folder), _stored_segments(spark, folder))
 
 
+def segmentation_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment every month of the folder's history into a new warehouse."""
+    location = wh.checkpoint_folder(spark, "almacenes", uuid.uuid4().hex)
+    # By month, so that each run reads its own rows only.
+    path = wh.checkpoint_folder(spark, "historia", uuid.uuid4().hex)
+    pf.with_snapshot_date(_total(spark, folder)).write.partitionBy("fecha").parquet(path)
+    return seg.segmentation_backfill(Warehouse(spark, location), spark.read.parquet(path))
+
+
 def segment_changes(spark: SparkSession, folder: str) -> DataFrame:
     before = read_table(spark, folder, "cliente_segmento_anterior")
     return seg.segment_changes(before, _stored_segments(spark, folder))

@@ -220,3 +220,13 @@ def test_unclean_lines_are_read(spark):
     assert len(got[1]) == 2 and got[1][1] == "b"
     assert got[2][0] == "a" and got[2][2] == "c"
     assert got[3:] == [["", "x,y", ""], ['"a,b",', "c"], ['"open', "end"]]
+
+
+def test_control_characters_stay_and_quotes_around_them_go(spark):
+    # Made-up cells with characters that patterns and splitting could trip over.
+    cells = ['"Fondo \x85, A"', "a\x01b", '"x\x01""\x02y"', "\x02\x03", '""', '"a\nb"']
+    rows = [("d/catalogo_activos.csv", 2, ",".join(cells).encode("latin-1"))]
+    lines = spark.createDataFrame(rows, "archivo string, num_linea long, linea binary")
+    got = cv.split_lines(lines).first()
+    assert got.campos == cells
+    assert got.valores == ["Fondo \x85, A", "a\x01b", 'x\x01"\x02y', "\x02\x03", "", "a\nb"]
