@@ -62,18 +62,22 @@ def range_ends(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def distinct_windows(width: int, ranges: int) -> Callable[[pa.Table], pa.Table]:
-    """For each hash range, the distinct window hashes of one part."""
+    """For each hash range that has any, the distinct window hashes of one part.
+    So there are never more rows than hashes, however many parts there are."""
 
     def run(table: pa.Table) -> pa.Table:
         part = table[PART][0].as_py()
         hashes = np.unique(part_windows(table, width)[3])
-        slices = np.split(hashes, range_ends(hashes, ranges)[:-1])
+        ends = range_ends(hashes, ranges)
+        starts = np.append(0, ends[:-1])
+        some = np.flatnonzero(ends > starts)
+        slices = [hashes[starts[i] : ends[i]].tobytes() for i in some]
         wd.give_back()
         return pa.table(
             {
-                "hash_range": pa.array(np.arange(ranges, dtype=np.int32)),
-                "part": pa.array(np.full(ranges, part, np.int32)),
-                "hashes": pa.array([x.tobytes() for x in slices], pa.binary()),
+                "hash_range": pa.array(some.astype(np.int32)),
+                "part": pa.array(np.full(len(some), part, np.int32)),
+                "hashes": pa.array(slices, pa.binary()),
             }
         )
 

@@ -2,7 +2,9 @@
 
 import random
 
-from patrimonia.llm.substring_dedup import remove_repeated_passages
+import pyarrow as pa
+
+from patrimonia.llm.substring_dedup import PART, distinct_windows, remove_repeated_passages
 
 
 def expected(rows, width):
@@ -53,5 +55,19 @@ def test_missing_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 20), (4, 0), (4, 0)]
 
 
+def test_parts_without_windows(spark):
+    passage = " ".join(f"w{i}" for i in range(14))
+    rows = [(i, "too short for a window" if i % 3 else f"{passage} {i}") for i in range(60)]
+    got = {r.doc_id: r.n_removed for r in result(spark, rows, part_bytes=40)}
+    assert got == {i: 14 if i and i % 3 == 0 else 0 for i in range(60)}
+
+
+def test_rows_sent_do_not_exceed_hashes():
+    table = pa.table({PART: pa.array([3, 3], pa.int32()), "doc_id": [1, 2], "text": ["a b c d", "b c d"]})
+    sent = distinct_windows(3, 1000)(table)
+    assert sent.num_rows == 2 and set(sent["part"].to_pylist()) == {3}
+    assert distinct_windows(9, 1000)(table).num_rows == 0
+
+
 def test_empty_table(spark):
     assert result(spark, []) == []
