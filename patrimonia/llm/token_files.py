@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,17 +47,39 @@ class Encoder:
         return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
 
+    def control_strings(self) -> list[str]:
+        """Strings that have an id of their own wherever they stand."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        return [t.content for t in added if not (t.special and self.tokenizer.encode_special_tokens)]
+
+
 @cache
-def loaded(definition: str) -> Encoder:
+def loaded(definition: str, spell_out: bool) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # a text cannot smuggle in control ids
+    tokenizer.encode_special_tokens = spell_out
     return Encoder(tokenizer)
 
 
+def pieces_of(texts: pa.Array, whole: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut into words, and the bounds of each text's words. Texts that
+    hold one of the strings in ``whole`` stay in one piece, since these strings
+    change how the spaces around them are encoded."""
+    marked = np.zeros(len(texts), bool)
+    for string in whole:
+        marked |= pc.fill_null(pc.match_substring(texts, string), False).to_numpy(zero_copy_only=False)
+    if not marked.any():
+        return wd.cut_at_spaces(texts)
+    held = pa.array(marked)
+    pieces, bounds = wd.cut_at_spaces(pc.if_else(held, "", texts))
+    order = np.insert(np.arange(len(pieces)), bounds[:-1][marked], len(pieces) + np.arange(marked.sum()))
+    pieces = pa.concat_arrays([pieces, texts.filter(held)]).take(pa.array(order))
+    return pieces, bounds + np.append(0, np.cumsum(marked))
+
+
 def encode(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the ids per text."""
-    pieces, bounds = wd.cut_at_spaces(texts)
+    pieces, bounds = pieces_of(texts, encoder.control_strings())
     words = pieces.dictionary_encode()
     ids, starts, sizes = encoder.known.encode(words.dictionary, encoder.new_words)
     # The end id is one more piece behind each text.
@@ -65,11 +88,11 @@ def encode(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     return ids.astype(np.uint32), np.diff(ends[bounds + np.arange(len(bounds))])
 
 
-def encoded_chunks(definition: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def encoded_chunks(definition: str, end_id: int, spell_out: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for chunk, batch in enumerate(wd.small_batches(batches)):
-            ids, lengths = encode(loaded(definition), batch.column("text"), end_id)
+            ids, lengths = encode(loaded(definition, spell_out), batch.column("text"), end_id)
             columns = [[part], [chunk], [batch.column("doc_id").to_pylist()], [lengths], [pack(ids)]]
             types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             names = ["part", "chunk", "doc_ids", "lengths", "ids"]
@@ -78,17 +101,21 @@ def encoded_chunks(definition: str, end_id: int) -> Callable[[Iterable[pa.Record
     return run
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, spell_out: bool = True) -> None:
     """Encode the texts of ``docs`` and write their ids to the new folder
     ``path``, in ascending ``doc_id`` order, each document ended by ``end_id``.
 
-    A null text is an empty one and has the end id alone. Null ids come first.
+    A null text is an empty one and has the end id alone. Null ids come first,
+    and rows with equal ids stand next to each other in any order. With
+    ``spell_out`` a control string inside a text, such as ``<|endoftext|>``, is
+    encoded as the characters it has, so that a text can't smuggle in control
+    ids; without it, as the control id.
     An empty table gives a folder without rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     ranged = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = ranged.mapInArrow(encoded_chunks(definition, end_id), FILE_COLUMNS)
+    rows = ranged.mapInArrow(encoded_chunks(definition, end_id, spell_out), FILE_COLUMNS)
     rows.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
@@ -131,8 +158,9 @@ def token_file_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def token_file_report(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write the stored documents as token files under the session's shared
-    folder and list what the files hold."""
+    folder and list what the files hold. Ids are those that the tokenizer gives
+    by default, control strings included."""
     path = checkpoint_folder(spark, "token_files", uuid.uuid4().hex)
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    write_token_files(read_table(spark, folder, "documents"), path, file)
+    write_token_files(read_table(spark, folder, "documents"), path, file, spell_out=False)
     return token_file_documents(spark, path)

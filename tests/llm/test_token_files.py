@@ -47,6 +47,16 @@ def test_piecewise_encoding_equals_whole_encoding(texts):
     assert ids.tolist() == [i for x in want for i in x]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(["<|endoftext|>", " ", "  ", "a", "b c", "\n", "<|", "é"]), max_size=8).map("".join), max_size=5))
+def test_control_strings_are_encoded_as_the_tokenizer_does(texts):
+    tokenizer = Tokenizer.from_file(FILE)
+    ids, lengths = encode(Encoder(tokenizer), pa.array(texts, pa.string()), 2)
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert lengths.tolist() == [len(x) for x in want]
+    assert ids.tolist() == [i for x in want for i in x]
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path):
     texts = [(9, "The end."), (3, None), (4, ""), (1, " two  words\n"), (7, "x" * 30_000), (8, "<|endoftext|> as text"), (5, "The end.")]
     write_token_files(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), f"{tmp_path}/ids", FILE)
