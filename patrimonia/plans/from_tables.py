@@ -25,6 +25,7 @@ from patrimonia.plans import segmentation as seg
 from patrimonia.plans import stored
 from patrimonia.plans.cleaning import clean_intl, clean_local
 from patrimonia.plans.cleaning import cleaning_report as _cleaning_report
+from patrimonia.plans.latest import feed_dates, latest_positions
 from patrimonia.schemas import INTL_RAW, LOCAL_RAW
 from patrimonia.sources import csv_lines as cv
 from patrimonia.sources import deliveries as dl
@@ -32,6 +33,7 @@ from patrimonia.sources import warehouse as wh
 from patrimonia.sources.stored import Warehouse
 from patrimonia.sources.tables import INPUT_TABLES, RawTables, read_table
 from patrimonia.sources.warehouse import publish
+from patrimonia.streaming import client_metrics as cm
 from patrimonia.streaming import feeds as sf
 from patrimonia.streaming import jobs as sj
 
@@ -169,10 +171,9 @@ def _total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest-date rows. The combined portfolio is materialised first, so the
-    latest-date subquery and the main query both scan it instead of running
-    the cleaning twice."""
-    return pf.portfolio_current(wh.materialize(_total(spark, folder), "portafolio_total"))
+    """Latest-date rows of the combined portfolio, written once."""
+    raw = _raw(spark, folder)
+    return latest_positions(_total(spark, folder), feed_dates(raw.local, raw.intl))
 
 
 def portfolio_local(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,8 +268,7 @@ def position_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def asset_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    current = wh.materialize(_current(spark, folder), "portafolio_actual")
-    return rpt.asset_recommendations(current, _stored_segments(spark, folder))
+    return rpt.asset_recommendations(_current(spark, folder), _stored_segments(spark, folder))
 
 
 def _top_local(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,9 +502,7 @@ def stream_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_client_metrics(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     location = sf.stream_location(spark, "client_metrics", folder)
-    queries = sj.start_client_metrics(
-        _local_stream(spark, folder), _intl_stream(spark, folder), raw.risks, raw.assets, raw.banks, location
-    )
-    for q in queries:
-        sf.finish(q)
-    return sj.client_metrics_from_landing(spark, location, raw.risks, raw.assets, raw.banks)
+    local_stream = _local_stream(spark, folder)
+    for query in cm.start_client_metrics(local_stream, _intl_stream(spark, folder), raw, location):
+        sf.finish(query)
+    return cm.current_metrics(cm.state_at(local_stream, location), raw)

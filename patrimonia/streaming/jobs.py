@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +11,8 @@ from patrimonia.functions.numbers import NUMBER_PATTERN, parse_decimal
 from patrimonia.operators.cleaning import drop_bad_coupon, fill_symbol, type_intl
 from patrimonia.operators.portfolio import SNAPSHOT_DATE_SQL_EXPR
 from patrimonia.operators.repair import REPAIRED_LOCAL_ROWS_SQL, repair_local_rows
-from patrimonia.operators import portfolio as pf
-from patrimonia.plans.cleaning import clean_intl, clean_local
-from patrimonia.schemas import AMOUNT, INTL_COLUMNS, INTL_RAW, LOCAL_COLUMNS, LOCAL_RAW, SUM_AMOUNT
-from patrimonia.sources.warehouse import path_exists, publish
+from patrimonia.schemas import AMOUNT, INTL_COLUMNS, SUM_AMOUNT
+from patrimonia.sources.warehouse import path_exists
 from patrimonia.streaming.feeds import append_to_files
 
 c = F.col
@@ -93,68 +89,6 @@ def snapshot_totals_from_changes(spark: SparkSession, location: str) -> DataFram
     )
 
 
-def _landed(spark: SparkSession, folder: str, schema, columns: list[str]) -> DataFrame:
-    """Rows landed so far; a folder with no committed batch reads as empty."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*columns)
-
-
-def client_metrics_from_landing(
-    spark: SparkSession, location: str, risks: DataFrame, assets: DataFrame, banks: DataFrame
-) -> DataFrame:
-    """Latest-date client metrics over every row landed so far.
-
-    Imputation and the latest date depend on all rows of a client and of
-    the feed, so the metrics are recomputed from the landed rows rather than
-    patched per batch.
-    """
-    local = clean_local(_landed(spark, f"{location}/local", LOCAL_RAW, LOCAL_COLUMNS))
-    intl = clean_intl(_landed(spark, f"{location}/intl", INTL_RAW, INTL_COLUMNS))
-    total = pf.portfolio_total(pf.portfolio_local(local, assets, risks, banks), pf.portfolio_intl(intl))
-    return pf.client_metrics(pf.portfolio_current(total))
-
-
-def start_client_metrics(
-    local_stream: DataFrame,
-    intl_stream: DataFrame,
-    risks: DataFrame,
-    assets: DataFrame,
-    banks: DataFrame,
-    location: str,
-    table: str = "metricas_cliente_continuas",
-) -> list[StreamingQuery]:
-    """Land both feeds and republish the client metrics after every batch.
-
-    Each batch lands in its own folder (a replayed batch overwrites it), then
-    the metrics table is republished atomically; a lock serialises the two
-    feeds' landings and refreshes.
-    """
-    spark = local_stream.sparkSession
-    lock = threading.Lock()
-
-    def lander(kind: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            # One feed lands and refreshes at a time, so a refresh never
-            # reads the other feed's batch while it is being written.
-            with lock:
-                batch.write.mode("overwrite").parquet(f"{location}/{kind}/batch={batch_id}")
-                publish(client_metrics_from_landing(spark, location, risks, assets, banks), "final", table)
-
-        return write
-
-    queries = []
-    for kind, stream in (("local", local_stream), ("intl", intl_stream)):
-        queries.append(
-            stream.writeStream.foreachBatch(lander(kind))
-            .option("checkpointLocation", f"{location}/checkpoint_{kind}")
-            .queryName(f"client_metrics_{kind}")
-            .trigger(availableNow=True)
-            .start()
-        )
-    return queries
-
-
 def _snapshot_totals_sql() -> str:
     date = SNAPSHOT_DATE_SQL_EXPR.replace("ingestion_day", "new_ingestion_day")
     value = f"CASE WHEN regexp_matches(trim(new_aba), '{NUMBER_PATTERN}') THEN TRY_CAST(trim(new_aba) AS DECIMAL(24,4)) END"
