@@ -20,6 +20,7 @@ from patrimonia.operators import profiling as prof
 from patrimonia.operators import repair as rp
 from patrimonia.operators import reports as rpt
 from patrimonia.operators import segmentation as sg
+from patrimonia.plans import delivery_profiles as dp
 from patrimonia.plans import etl
 from patrimonia.plans import segmentation as seg
 from patrimonia.plans import stored
@@ -409,6 +410,13 @@ def daily_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
     return stored.take_deliveries(Warehouse(spark, location), _lines(spark, folder))
 
 
+def delivery_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the folder's deliveries into a new warehouse."""
+    warehouse = Warehouse(spark, wh.checkpoint_folder(spark, "almacenes", uuid.uuid4().hex))
+    dp.store_profiles(warehouse, _lines(spark, folder))
+    return dp.delivery_profiles(warehouse)
+
+
 # Segmentation.
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return sg.segment_features(client_metrics(spark, folder))
