@@ -117,7 +117,8 @@ def outlier_distances(points: DataFrame, floors: list[float], smallest: int = SM
     for _ in range(STEPS):
         measured = members.join(kept(estimates), by).select(*by, "x", distance(n).alias("distance"))
         limits = measured.groupBy(*by).agg(F.percentile_approx("distance", HALF, 1000).alias("limit"))
-        closest = measured.join(limits, by).where("distance <= limit")
+        # Stored first, so that the planner knows their size and broadcasts them.
+        closest = measured.join(kept(limits), by).where("distance <= limit")
         estimates = closest.groupBy(*by).agg(centre, spread).mapInPandas(inverted(floors, factor), schema)
     return judged.join(kept(estimates), by).select("doc_id", distance(n).alias("distance"))
 
