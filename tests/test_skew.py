@@ -30,6 +30,13 @@ def test_largest_client_is_split_in_the_imputation_join(spark, small_folder):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_complete_rows_are_not_sent_to_the_imputation_join(spark, small_folder):
+    repaired = cl.dedup_local(rp.repair_local_rows(ft._local(spark, small_folder)))
+    parts = cl.impute(repaired)._jdf.queryExecution().optimizedPlan().children()
+    assert parts.size() == 2
+    assert ["Join" in parts.apply(i).toString() for i in range(2)] == [False, True]
+
+
 def test_stream_reads_a_table_of_part_files(spark, small_folder, tmp_path):
     for name in ("historico_macroactivos", "historico_internacional"):
         spark.read.parquet(f"{small_folder}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
