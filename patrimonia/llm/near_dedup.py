@@ -10,7 +10,10 @@ shingle sets.
 
 Equal sets are one document throughout, and documents that a task has already
 tied to another one in a table aren't sent on, so a table key that a third of
-the corpus shares reaches its task as a few rows of each sender.
+the corpus shares reaches its task as a few rows of each sender. Such a key
+compares each document with a few others only. So all keys are gone through
+again once families are known: wherever one key holds documents of several
+families, all pairs between those families are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrimonia.llm import words as wd
@@ -31,6 +34,8 @@ HASHES_IN_HALF = 2
 RECALL = 0.998
 NEIGHBOURS = 4
 BLOCK = 512
+# Documents of one table key that a task compares with as many others at a time.
+KEY_BLOCK = 4096
 
 
 def half_keys(percent: int) -> int:
@@ -186,6 +191,78 @@ def found_ties(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ties[:, 0]), pa.array(ties[:, 1])], ["a", "b"])
 
 
+def keys_of_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All table keys of each document, with its family."""
+    for batch in batches:
+        if batch.num_rows:
+            keys = table_keys(matrix(batch.column("minima")))
+            ids, family = (np.repeat(batch.column(x).to_numpy(), keys.shape[1]) for x in ("doc_id", "family"))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids), pa.array(family)], ["key", "doc_id", "family"])
+
+
+def ties_of_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties between families, from all pairs of documents that share a group
+    and aren't of one family. Rows come sorted by group."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([waiting, table]) if waiting is not None else table
+        if table.num_rows:
+            groups = table["group"].to_numpy()
+            whole = int(np.searchsorted(groups, groups[-1]))
+            yield from compared_families(table.slice(0, whole))
+            waiting = table.slice(whole)
+    if waiting is not None:
+        yield from compared_families(waiting)
+
+
+def compared_families(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not table.num_rows:
+        return
+    groups, family = table["group"].to_numpy(), table["family"].to_numpy()
+    found = matrix(table["minima"].combine_chunks())
+    new = np.append(True, groups[1:] != groups[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(groups)), 0))
+    at, back, pairs = np.arange(len(groups)), 0, [np.zeros((0, 2), np.int64)]
+    while len(at):
+        back += 1
+        at = at[at - back >= first[at]]
+        apart = at[family[at - back] != family[at]]
+        alike = apart[(found[apart - back] == found[apart]).mean(axis=1) >= 0.5] if len(apart) else apart
+        pairs.append(np.stack([family[alike - back], family[alike]], axis=1))
+    ties = np.unique(np.concatenate(pairs), axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array(ties[:, 0]), pa.array(ties[:, 1])], ["a", "b"])
+
+
+def block_pairs(key: str) -> Column:
+    """The pairs of blocks in which a row meets all others of its group, given
+    the group's number of ``blocks``."""
+    own = F.pmod(F.xxhash64(key), F.col("blocks")).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high")),
+    )
+
+
+def joined_families(sets: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the documents in families: any two that share a
+    table key and agree in half of their minima are in one."""
+    sent = sets.select("doc_id", "minima").mapInArrow(wd.lean(ties_of_batch), "key long, doc_id long, minima binary, other long")
+    by_key = sent.repartition("key").sortWithinPartitions("key")
+    families = components(by_key.mapInArrow(wd.lean(ties_of_keys), "a long, b long"))
+
+    placed = sets.join(families, sets.doc_id == families.node, "left")
+    placed = kept(placed.select("doc_id", "minima", F.coalesce("root", "doc_id").alias("family")))
+    keyed = placed.mapInArrow(wd.lean(keys_of_families), "key long, doc_id long, family long")
+    held = keyed.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count(F.lit(1)).alias("n"))
+    several = kept(held.where("low < high").select("key", F.ceil(F.col("n") / KEY_BLOCK).cast("int").alias("blocks")))
+    met = keyed.join(several, "key").select("key", "doc_id", F.explode(block_pairs("doc_id")).alias("pair"))
+    met = met.select("doc_id", F.xxhash64("key", "pair.low", "pair.high").alias("group")).join(placed, "doc_id")
+    met = met.select("group", "family", "minima").repartition("group").sortWithinPartitions("group")
+    ties = met.mapInArrow(wd.lean(ties_of_families), "a long, b long")
+    return components(families.select(F.col("root").alias("a"), F.col("node").alias("b")).union(ties))
+
+
 def linked(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, percent: int) -> np.ndarray:
     """For each of ``rows``, the first of them that it reaches over links of at
     least ``percent`` similarity. Only shingles that two sets share take part
@@ -255,22 +332,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = F.min(F.struct("doc_id", "minima")).alias("first")
     sets = kept(known.groupBy("set_name").agg(first).select("set_name", "first.*"))
 
-    sent = sets.select("doc_id", "minima").mapInArrow(wd.lean(ties_of_batch), "key long, doc_id long, minima binary, other long")
-    by_key = sent.repartition("key").sortWithinPartitions("key")
-    families = components(by_key.mapInArrow(wd.lean(ties_of_keys), "a long, b long"))
-
+    families = joined_families(sets)
     members = families.select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = kept(members.join(blocks, "family"))
     groups = max(1, math.ceil(members.count() / BLOCK))
-    own = F.expr("int(pmod(xxhash64(doc_id), blocks))")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda i: F.struct(F.least(i, "own").alias("low"), F.greatest(i, "own").alias("high")),
-    )
     group = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(groups))).otherwise(F.col("family"))
-    texts = members.join(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), "doc_id").withColumn("own", own)
-    compared = texts.select("doc_id", "text", "family", "blocks", group.alias("group"), F.explode(pairs).alias("pair"))
+    texts = members.join(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), "doc_id")
+    compared = texts.select("doc_id", "text", "family", "blocks", group.alias("group"), F.explode(block_pairs("doc_id")).alias("pair"))
     links = compared.groupBy("blocks", "group", "pair").applyInArrow(confirm(width, percent), "a long, b long")
 
     roots = components(links)

@@ -2,7 +2,9 @@
 
 import random
 
-from patrimonia.llm.near_dedup import near_duplicates
+import numpy as np
+
+from patrimonia.llm.near_dedup import joined_families, near_duplicates
 
 
 def shingles(text, width):
@@ -70,3 +72,16 @@ def test_missing_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert result(spark, []) == []
+
+
+def test_alike_documents_meet_in_a_key_that_many_others_share(spark):
+    """Made-up minima: all documents share one table key, and only the first and
+    last agree in half of their minima."""
+    found = np.random.default_rng(3).integers(1000, 1 << 31, (40, 24), dtype=np.uint32)
+    found[:, [0, 1, 12, 13]] = 7
+    found[-1, 1::2] = found[0, 1::2]
+    found[0, 2], found[-1, 2] = 0, (1 << 32) - 1
+    rows = [(i, bytearray(x.tobytes())) for i, x in enumerate(found)]
+    for parts in (1, 4):
+        sets = spark.createDataFrame(rows, "doc_id long, minima binary").repartition(parts)
+        assert {(r.node, r.root) for r in joined_families(sets).collect()} == {(0, 0), (39, 0)}
