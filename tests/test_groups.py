@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from patrimonia.functions.groups import broadcast_if_small, ordinal_within
+from patrimonia.functions.groups import broadcast_if_small, ordinal_within, spread
 
 
 def test_ordinal_matches_python_sort(spark):
@@ -27,3 +27,10 @@ def test_broadcast_only_under_the_limit(spark):
     small = spark.range(3)
     assert "broadcast" in str(broadcast_if_small(small, 5)._jdf.queryExecution().logical()).lower()
     assert broadcast_if_small(small, 2) is small
+
+
+def test_tasks_of_a_large_table_are_dealt_by_rows(spark):
+    rows = spark.range(5000)
+    plan = spread(rows, "id", rows_per_task=2)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" in plan and ", 2500)" in plan
+    assert "REPARTITION_BY_COL" in spread(rows, "id")._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,6 @@
 """Plans and streams under the conditions of a large table."""
 
+from pyspark.sql import functions as F
 
 from patrimonia.operators import cleaning as cl
 from patrimonia.operators import repair as rp
@@ -30,6 +31,17 @@ def test_largest_client_is_split_in_the_imputation_join(spark, small_folder):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_commonest_values_are_counted_before_they_are_sorted(spark):
+    rows = [("1", "b"), ("1", "a"), ("1", "a"), ("1", "b"), ("1", None), ("1", None), ("1", None), ("2", None), (None, "c")]
+    keyed = spark.createDataFrame(rows, "id string, v string").select(F.struct("id").alias(cl.CLIENT_KEY), "v")
+    found = cl.commonest(keyed, F.col("v"), "m")
+    assert {(r[0].id, r.m) for r in found.collect()} == {("1", "a"), ("2", None), (None, "c")}
+    wanted = ["_risk_mode", "_bank_mode", "_code_mode"]
+    cells = keyed.select(cl.CLIENT_KEY, *[F.col("v").alias(x) for x in (cl.RISK, cl.BANK, cl.CODE)])
+    # An aggregate of objects keeps one for each row once a task has many clients.
+    assert "ObjectHashAggregate" not in cl.client_modes(cells, wanted)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_complete_rows_are_not_sent_to_the_imputation_join(spark, small_folder):
     repaired = cl.dedup_local(rp.repair_local_rows(ft._local(spark, small_folder)))
     parts = cl.impute(repaired)._jdf.queryExecution().optimizedPlan().children()
