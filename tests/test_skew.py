@@ -37,7 +37,9 @@ def test_commonest_values_are_counted_before_they_are_sorted(spark):
     found = cl.commonest(keyed, F.col("v"), "m")
     assert {(r[0].id, r.m) for r in found.collect()} == {("1", "a"), ("2", None), (None, "c")}
     wanted = ["_risk_mode", "_bank_mode", "_code_mode"]
-    cells = keyed.select(cl.CLIENT_KEY, *[F.col("v").alias(x) for x in (cl.RISK, cl.BANK, cl.CODE)])
+    cells = keyed.select(cl.CLIENT_KEY, *[F.col("v").alias(x) for x in (cl.RISK, cl.BANK, cl.CODE, cl.CLASS)])
+    modes = {r[0].id: tuple(r[1:]) for r in cl.client_modes(cells, wanted).collect()}
+    assert modes["1"] == ("a", "a", "a") and modes["2"] == (None, None, None)
     # An aggregate of objects keeps one for each row once a task has many clients.
     assert "ObjectHashAggregate" not in cl.client_modes(cells, wanted)._jdf.queryExecution().executedPlan().toString()
 
