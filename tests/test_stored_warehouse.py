@@ -136,6 +136,9 @@ def test_changes_of_a_client_who_leaves_and_returns(spark):
     assert sorted(got) == [("02", 1, "cerrada", -5), ("02", 2, "nueva", 3), ("03", 1, "nueva", 5)]
     assert rpt.position_changes(portfolio(spark, rows[:1])).collect() == []
     assert rpt.position_changes(portfolio(spark, [])).collect() == []
+    # Rows are doubled for closed positions only after they were sent.
+    plan = rpt.position_changes(portfolio(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
 
 
 def test_stopped_backfill_goes_on_where_it_was(spark, tmp_path, monkeypatch):
